@@ -32,9 +32,8 @@ def fit_logistic_curves(rows: DataFrame, group: Sequence[str], label: str, score
     0 or 1 and group keys not null. Returns ``members``, ``slope``, ``intercept`` and the mean
     ``log_loss`` without the penalty.
     """
-    points = materialize(
-        rows.groupBy(*group, F.col(score).alias("_score")).agg(F.count("*").alias("_rows"), F.sum(label).alias("_positives"))
-    )
+    by_score = rows.groupBy(*group, F.col(score).alias("_score"))
+    points = materialize(by_score.agg(F.count("*").alias("_rows"), F.sum(label).alias("_positives")))
     zero = F.lit(0.0)
     open_points = points.withColumn("_at", _position(zero, zero, zero, zero, F.lit(float("inf"))))
     finished = []

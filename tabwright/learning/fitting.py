@@ -65,9 +65,9 @@ def forest_importances(model: Transformer) -> list[float]:
     return (gains / gains.sum()).tolist() if gains.sum() > 0 else [1 / len(gains)] * len(gains)
 
 
-def binary_label(name: str) -> Column:
+def binary_label(column: str, name: str) -> Column:
     """A 0/1 column declared to have two classes, which holds even where only one occurs and saves MLlib a pass."""
-    return F.col(name).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return F.col(column).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
 def positive_probability(probability: str = "probability") -> Column:

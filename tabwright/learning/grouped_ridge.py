@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -63,16 +64,18 @@ def _moments_per_batch(rows: DataFrame, group: str, terms: Sequence[Column], lab
     columns = [F.lit(1.0), *terms, F.col(label)]
     design = rows.select(group, *[column.cast("double").alias(f"_x{at}") for at, column in enumerate(columns)])
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = batch.drop(columns=group).to_numpy()
-            members = batch.groupby(group, dropna=False).indices.values()
-            products = [(matrix[places].T @ matrix[places]).ravel() for places in members]
-            keys = batch[group].iloc[[places[0] for places in members]]
-            yield pd.DataFrame({group: keys.array, "_moments": products})
+            keys, *values = batch.columns
+            matrix = np.column_stack([column.to_numpy() for column in values])
+            places = pa.table({"key": keys, "place": np.arange(len(keys))})
+            groups = places.group_by("key", use_threads=False).aggregate([("place", "list")])
+            blocks = (matrix[members.values.to_numpy()] for members in groups["place_list"])
+            products = pa.array([(block.T @ block).ravel() for block in blocks], pa.list_(pa.float64()))
+            yield pa.record_batch({group: groups["key"].combine_chunks(), "_moments": products})
 
     schema = f"`{group}` {rows.schema[group].dataType.simpleString()}, _moments array<double>"
-    return design.mapInPandas(multiply, schema).withColumn("_moments", array_to_vector(F.col("_moments")))
+    return design.mapInArrow(multiply, schema).withColumn("_moments", array_to_vector(F.col("_moments")))
 
 
 def _solve(moments: Column, penalty: float) -> Column:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from tabwright.sources.storage import materialize
 
 FOLD = "fold"
 
+FEWEST_PARTITIONS = 2
 SMALLEST_PARTITION_ROWS = 20_000
 LARGEST_PARTITION_ROWS = 2_000_000
 MOST_CONCURRENT_FITS = 12
@@ -27,13 +28,20 @@ def feature_vector(columns: Sequence[str]) -> Column:
     return array_to_vector(feature_array(columns))
 
 
-def partitions_for(size: int) -> int:
-    """The number of partitions to train on.
+def vector_slots(vector: str, slots: Iterable[int]) -> Column:
+    """A shorter vector, made of some slots of another."""
+    values = vector_to_array(F.col(vector))
+    return array_to_vector(F.array(*[values[slot] for slot in slots]))
+
+
+def partitions_for(size: int, side_by_side: int = 1) -> int:
+    """The number of partitions to train on, when that many fits share the cluster.
 
     Every pass pays once per partition, for its task and its histograms, and once per row. Growing
     with the square root of the size balances the two, until partitions reach their largest size.
     """
-    return max(1, math.ceil(math.sqrt(size / SMALLEST_PARTITION_ROWS)), math.ceil(size / LARGEST_PARTITION_ROWS))
+    balanced = math.sqrt(size / (SMALLEST_PARTITION_ROWS * side_by_side))
+    return max(FEWEST_PARTITIONS, math.ceil(balanced), math.ceil(size / LARGEST_PARTITION_ROWS))
 
 
 @dataclass(frozen=True)
@@ -52,20 +60,21 @@ class TrainingSet:
 
     @classmethod
     def lay_out(
-        cls, rows: DataFrame, derived: Mapping[str, Column], near: Sequence[str] = (), folds: int = 1
+        cls, rows: DataFrame, columns: Sequence[Column | str], near: Sequence[str] = (), folds: int = 1
     ) -> TrainingSet:
         """Lay rows out for training, and deal them into ``folds`` of about equal size.
 
         Args:
             rows: The labels, the inputs and whatever else should be carried along. Repeats all
                 stay, and a few copies of a row share a fold.
-            derived: Columns to add once the rows are in place, such as feature vectors.
+            columns: What to keep or derive once the rows are in place, such as labels and vectors.
             near: The most telling inputs. Rows alike in them become neighbours, which keeps a deep
                 tree's branches in the processor's cache and makes the folds stratified.
         """
         distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
         size = distinct.agg(F.sum("_copies")).first()[0] or 0
-        partitions = partitions_for(size)
+        # The folds are fitted side by side, so each needs fewer tasks to keep the cores busy.
+        partitions = partitions_for(size, side_by_side=folds)
 
         # A row that is repeated very often is cut into bundles that go to different partitions.
         bundle = max(1, size // (partitions * 100))
@@ -78,8 +87,7 @@ class TrainingSet:
             .sortWithinPartitions(*order)
             .withColumn(FOLD, (F.monotonically_increasing_id() % folds).cast("int"))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-            .drop("_copies", "_start", "_copy")
-            .withColumns(dict(derived))
+            .select(*columns, FOLD)
         )
         # Every fit caches its own copy of the rows, so few run at once when the rows fill the cluster.
         slots = 4 * rows.sparkSession.sparkContext.defaultParallelism // partitions

@@ -17,6 +17,7 @@ from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame
 
 from tabwright.learning.concurrency import concurrently
+from tabwright.learning.ensembles import size_parameter, transform_with_first_trees
 from tabwright.learning.fitting import fit_model
 from tabwright.learning.training_set import TrainingSet
 from tabwright.operators.records import union_all
@@ -56,19 +57,36 @@ def _require_folds(training: TrainingSet) -> None:
 
 
 def grid_search(estimator: Estimator, grid: Grid, evaluator: Evaluator, training: TrainingSet) -> Search:
-    """Score every combination of the grid's values on every fold, fitted on the other folds."""
+    """Score every combination of the grid's values on every fold, fitted on the other folds.
+
+    Tree classifiers that differ only in their number of trees share one fit, that of the largest.
+    """
     _require_folds(training)
     candidates = [dict(zip(grid, values)) for values in product(*grid.values())]
-    folds = training.folds
-
-    def score(task: tuple[Estimator, int]) -> float:
-        candidate, fold = task
-        model = fit_model(candidate, training.without_fold(fold))
-        return evaluator.copy().evaluate(model.transform(training.fold(fold)))
-
-    tasks = product([with_settings(estimator, settings) for settings in candidates], range(folds))
-    scores = concurrently(training.rows.sparkSession, score, tasks)
-    trials = [Trial(settings, scores[at * folds : (at + 1) * folds]) for at, settings in enumerate(candidates)]
+    size = size_parameter(estimator)
+    largest = {size: max(grid[size])} if size in grid else {}
+
+    def fit_and_score(task: tuple[dict[str, Any], int]) -> dict[int, float]:
+        """One fold's score for every candidate that the fit serves, by its place in the grid."""
+        settings, fold = task
+        model = fit_model(with_settings(estimator, settings), training.without_fold(fold))
+        held_out = training.fold(fold)
+        return {
+            place: evaluator.copy().evaluate(
+                model.transform(held_out)
+                if candidate == settings
+                else transform_with_first_trees(model, held_out, candidate[size])
+            )
+            for place, candidate in enumerate(candidates)
+            if candidate | largest == settings
+        }
+
+    fitted = [candidate for candidate in candidates if candidate | largest == candidate]
+    results = concurrently(training.rows.sparkSession, fit_and_score, product(fitted, range(training.folds)))
+    trials = [
+        Trial(candidate, [scores[place] for scores in results if place in scores])
+        for place, candidate in enumerate(candidates)
+    ]
     pick = max if evaluator.isLargerBetter() else min
     return Search(trials, pick(trials, key=lambda trial: trial.mean_score))
 

@@ -54,5 +54,6 @@ class Lookup:
 
         # The partition a row comes from separates even identical copies, and is the same on a retry.
         left = marked(rows).select(*rows.columns, (F.spark_partition_id() % salts).alias("_salt"))
-        right = marked(self.table).select(*self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        right = marked(self.table).select(*self.table.columns, every_salt.alias("_salt"))
         return left.join(right.hint("merge"), [*self.keys, "_salt"], how)

@@ -41,7 +41,9 @@ def with_running_totals(
 
 def with_file_origin(scan: DataFrame) -> DataFrame:
     """Note the ``file`` and the block of it that each row comes from. Apply it directly to a file scan."""
-    return scan.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"))
+    return scan.select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block")
+    )
 
 
 def with_file_position(rows: DataFrame, name: str, *, per_file: bool) -> DataFrame:

@@ -16,7 +16,9 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_SKETCH_BITS = 14
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, Column]]) -> DataFrame:
+def _per_column(
+    rows: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, Column]]
+) -> DataFrame:
     """One row of aggregates per ``column_name``, also for an empty table. NaN and infinities count as null."""
     summaries = [
         F.struct(F.lit(name).alias("column_name"), *[value.alias(key) for key, value in statistics(name).items()])

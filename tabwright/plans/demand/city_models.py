@@ -55,4 +55,5 @@ def city_demand_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     fitted, held_out = split_by_day(read_table(spark, sf_dir, "rental_train"), also=["city_id"])
     train = with_log_targets(with_hour_features(fitted))
     models = GroupedRidge.fit(train, "city_id", linear_terms(), "count_log", FEWEST_CITY_RECORDS, PENALTY)
-    return models.transform(with_hour_features(held_out)).select("record_id", "city_id", "own_model", "count_log", "prediction")
+    scored = models.transform(with_hour_features(held_out))
+    return scored.select("record_id", "city_id", "own_model", "count_log", "prediction")

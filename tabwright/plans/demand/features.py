@@ -55,7 +55,9 @@ ALL_FEATURES = tuple(dict.fromkeys(name for names in FAMILY_FEATURES.values() fo
 def with_corrected_day_flags(hours: DataFrame, timestamp: str = "datetime") -> DataFrame:
     """Apply the ``DAY_FLAG_OVERRIDES``. Doing so twice changes nothing more."""
     moment = F.col(timestamp)
-    return hours.withColumns({flag: override_flag(F.col(flag), moment, rules) for flag, rules in DAY_FLAG_OVERRIDES.items()})
+    return hours.withColumns(
+        {flag: override_flag(F.col(flag), moment, rules) for flag, rules in DAY_FLAG_OVERRIDES.items()}
+    )
 
 
 def with_hour_features(hours: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -37,7 +38,8 @@ DEPTH_GRIDS: Mapping[str, Grid] = {"forest": {"maxDepth": (12, 15)}, "boosted":
 TUNING_FOLDS = 3
 FOREST_PERCENT = 20
 
-_LEARNERS = {"forest": RandomForestRegressor, "boosted": GBTRegressor}
+# Every boosting task is sent all the trees since the last checkpoint, so checkpoints are kept close together.
+_LEARNERS = {"forest": RandomForestRegressor, "boosted": partial(GBTRegressor, checkpointInterval=3)}
 _MOST_TELLING = ("hour", "workingday", "season", "temp")
 
 
@@ -92,8 +94,9 @@ def training_set(reports: DataFrame, families: Sequence[str], folds: int = 1) ->
     inputs = dict.fromkeys(name for family in families for name in FAMILY_FEATURES[family])
     seasons = season_lookup(reports) if "count_season" in inputs else None
     rows = with_log_targets(model_inputs(reports.where(has_counts()), seasons))
-    narrow = rows.select(*inputs, *[f"{name}_log" for name in COUNTS])
-    return TrainingSet.lay_out(narrow, family_vectors(families), _MOST_TELLING, folds), seasons
+    labels = [f"{name}_log" for name in COUNTS]
+    vectors = [vector.alias(name) for name, vector in family_vectors(families).items()]
+    return TrainingSet.lay_out(rows.select(*inputs, *labels), [*labels, *vectors], _MOST_TELLING, folds), seasons
 
 
 def search_member(member: Member, training: TrainingSet, settings: Settings, grids: Mapping[str, Grid]) -> Search:
@@ -111,7 +114,9 @@ class DemandModel:
     chosen: Mapping[str, Mapping[str, Any]]
 
     @classmethod
-    def fit(cls, reports: DataFrame, settings: Settings = SETTINGS, grids: Mapping[str, Grid] | None = None) -> DemandModel:
+    def fit(
+        cls, reports: DataFrame, settings: Settings = SETTINGS, grids: Mapping[str, Grid] | None = None
+    ) -> DemandModel:
         """Fit all members side by side. With ``grids``, each first picks its own best settings from its family's."""
         families = list(settings)
         training, seasons = training_set(reports, families, TUNING_FOLDS if grids else 1)
@@ -147,7 +152,9 @@ class DemandModel:
         """Store everything that ``predict`` needs in a new folder. Its description comes last and marks it complete."""
         files = Files(spark)
         files.require_absent(folder)
-        concurrently(spark, lambda member: PipelineModel([self.members[member]]).save(f"{folder}/{member.output}"), self.members)
+        # Wrapped in a pipeline, a member can be loaded without knowing its class.
+        wrapped = {f"{folder}/{member.output}": PipelineModel([model]) for member, model in self.members.items()}
+        concurrently(spark, lambda path: wrapped[path].save(path), wrapped)
         if self.seasons:
             self.seasons.table.write.parquet(f"{folder}/season_totals")
         files.write_json(f"{folder}/model.json", {"families": self.families, "chosen": self.chosen})

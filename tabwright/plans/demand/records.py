@@ -75,9 +75,9 @@ def validate_rentals(reports: DataFrame, cities: DataFrame, folder: str) -> Scre
         "unknown_city": F.col("known_city").isNull(),
     }
     known = Lookup(cities.select("city_id", F.lit(True).alias("known_city")), ["city_id"])
-    checked = with_failed_checks(known.attach(reports.distinct()), faults)
-    table = ScreenedTable(reports.sparkSession, folder)
-    table.write(checked, F.array_size("failed_checks") == 0, reports.columns, [*reports.columns, "failed_checks"])
+    checked = with_failed_checks(known.attach(reports.distinct()), faults).drop("known_city")
+    table = ScreenedTable(reports.sparkSession, folder, accepted=reports.schema, quarantined=checked.schema)
+    table.write(checked, passes=F.array_size("failed_checks") == 0)
     return table
 
 

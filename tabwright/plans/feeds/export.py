@@ -1,4 +1,4 @@
-"""CSV exports. Each returns what reading its files gives, as proof of what was delivered."""
+"""CSV exports. The reports read their files back, as proof of what was delivered."""
 
 from __future__ import annotations
 
@@ -14,15 +14,14 @@ from tabwright.sources.tables import read_table
 
 
 def export_hourly_counts(reports: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write every report's count in time order, and return the written rows with their ``position``."""
+    """Write every report's count in time order, and return a scan of the written files."""
     counts = reports.select("record_id", "station_id", timestamp_text(F.col("datetime")).alias("datetime"), "count")
     write_csv(counts, path, order_by=["datetime", "station_id", "record_id"], single_file=single_file)
-    written = with_file_origin(read_back(counts, path))
-    return with_file_position(written, "position", per_file=False).select("position", *counts.columns)
+    return read_back(counts, path)
 
 
 def export_passengers(train: DataFrame, score: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write labelled and unlabelled passengers under one schema, and return the written rows.
+    """Write labelled and unlabelled passengers under one schema, and return a scan of the written files.
 
     Most CSV readers cannot tell an empty text from a missing one, so both become an empty field.
     """
@@ -32,8 +31,10 @@ def export_passengers(train: DataFrame, score: DataFrame, path: str, single_file
 
 
 def rental_sorted_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export all hourly counts as CSV in time order."""
-    return export_hourly_counts(read_table(spark, sf_dir, "rental_train"), new_work_folder(spark, "hourly-counts"))
+    """Export all hourly counts as CSV in time order, and number the written lines to show that order."""
+    written = export_hourly_counts(read_table(spark, sf_dir, "rental_train"), new_work_folder(spark, "hourly-counts"))
+    numbered = with_file_position(with_file_origin(written), "position", per_file=False)
+    return numbered.select("position", *written.columns)
 
 
 def passenger_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:

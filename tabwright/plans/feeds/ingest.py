@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwright.operators.csv_lines import OK, Feed, infer_file_schemas, parse_lines
 from tabwright.operators.ordering import with_file_origin, with_file_position
@@ -13,6 +14,10 @@ from tabwright.sources.screened_table import ScreenedTable
 from tabwright.sources.storage import new_work_folder
 from tabwright.sources.tables import read_table
 
+# How a line is identified when it is read from a file, and when it is read from a table of raw lines.
+FILE_ORIGIN = "file_id string, line_no bigint"
+TABLE_ORIGIN = "line_id bigint, file_id bigint, line_no int"
+
 
 def numbered_lines(text: DataFrame) -> DataFrame:
     """Turn a scan of text files, taken through ``with_file_origin``, into raw lines. A file's path is its id."""
@@ -25,25 +30,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered_lines(with_file_origin(spark.read.text(path, recursiveFileLookup=True)))
 
 
-def ingest_lines(lines: DataFrame, feed: Feed, table: ScreenedTable, load_id: int = 0) -> None:
-    """Store the good lines as typed rows, and quarantine the others with their text and status.
+class LineLoader:
+    """Stores a feed's good lines as typed rows, and quarantines the others with their text and status.
 
-    Both keep the columns that say where a line came from.
+    Both keep the ``origin`` columns, which say where a line came from.
     """
-    origin = [name for name in lines.columns if name != "raw_line"]
-    table.write(
-        parse_lines(lines, feed),
-        passes=F.col("status") == OK,
-        accepted_columns=[*origin, *feed.columns],
-        quarantined_columns=[*origin, "raw_line", "status"],
-        load_id=load_id,
-    )
+
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed, origin: str = FILE_ORIGIN) -> None:
+        typed = ", ".join(f"`{field.name}` {field.data_type}" for field in feed.fields)
+        accepted = StructType.fromDDL(f"{origin}, {typed}")
+        quarantined = StructType.fromDDL(f"{origin}, raw_line string, status string")
+        self.table = ScreenedTable(spark, folder, accepted, quarantined)
+        self._feed = feed
+
+    def load(self, lines: DataFrame, load_id: int = 0) -> None:
+        """Parse and store the lines of some whole files, failing if that load exists."""
+        self.table.write(parse_lines(lines, self._feed), F.col("status") == OK, load_id)
 
 
 def _ingest_table(spark: SparkSession, sf_dir: str, name: str, feed: Feed) -> DataFrame:
-    table = ScreenedTable(spark, new_work_folder(spark, name))
-    ingest_lines(read_table(spark, sf_dir, name), feed, table)
-    return table.read().select("line_id", F.coalesce("status", F.lit(OK)).alias("status"), *feed.columns)
+    loader = LineLoader(spark, new_work_folder(spark, name), feed, TABLE_ORIGIN)
+    loader.load(read_table(spark, sf_dir, name))
+    return loader.table.read().select("line_id", F.coalesce("status", F.lit(OK)).alias("status"), *feed.columns)
 
 
 def rental_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

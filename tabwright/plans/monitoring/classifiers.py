@@ -14,14 +14,14 @@ from tabwright.sources.tables import read_table
 MODEL = ("model_name",)
 
 
-def judged_entries(log: DataFrame) -> DataFrame:
+def labelled_entries(log: DataFrame) -> DataFrame:
     """Each model's newest entry for each passenger, if it has a true label. Older entries never stand in."""
     newest = [F.max_by(name, "entry_id").alias(name) for name in ("score", "prediction", "survived")]
     return log.groupBy(*MODEL, "passenger_id").agg(*newest).where(is_labelled())
 
 
 def _entries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return judged_entries(read_table(spark, sf_dir, "classifier_log"))
+    return labelled_entries(read_table(spark, sf_dir, "classifier_log"))
 
 
 def _scored_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def _scored_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def classifier_weighted_f1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each logged classifier's confusion counts, accuracy and weighted F1, the measure that tuning goes by."""
-    return confusion_metrics(_entries(spark, sf_dir).where(F.col("prediction").isin(0, 1)), MODEL, "survived", "prediction")
+    decided = _entries(spark, sf_dir).where(F.col("prediction").isin(0, 1))
+    return confusion_metrics(decided, MODEL, "survived", "prediction")
 
 
 def classifier_roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:

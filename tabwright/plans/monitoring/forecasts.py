@@ -149,6 +149,7 @@ def worst_forecast_stations(spark: SparkSession, sf_dir: str, per_city: int = 5)
 
 def forecast_error_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typical and the extreme miss of the blended forecast in each city, in rides."""
-    misses = _checked_forecasts(spark, sf_dir).withColumn("miss", F.abs(F.col("forecast").cast("bigint") - F.col("count")))
+    miss = F.abs(F.col("forecast").cast("bigint") - F.col("count"))
+    misses = _checked_forecasts(spark, sf_dir).withColumn("miss", miss)
     percentiles = group_percentiles(misses, ["city_id"], "miss", (50, 90, 99))
     return percentiles.select("city_id", "percent", F.col("value_count").alias("hours"), "miss")

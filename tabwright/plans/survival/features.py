@@ -129,7 +129,7 @@ def dropped_passenger_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def survival_rates_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The survival rate for every value of every passenger category, to judge which of them carry signal."""
+    """The survival rate for every value of every passenger category, to see which of them carry signal."""
     labelled = with_passenger_features(read_table(spark, sf_dir, "passenger_train").where(is_labelled()))
     rates = rates_by_category(labelled, [*CATEGORIES, "embarked", "family_size"], "survived")
     return rates.withColumnsRenamed({"members": "passengers", "positives": "survivors", "rate": "survival_rate"})

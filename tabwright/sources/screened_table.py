@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tabwright.sources.storage import Files
+from tabwright.sources.storage import Files, read_parquet
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -20,50 +19,37 @@ class ScreenedTable:
 
     A load writes ``load=<n>/outcome=accepted`` and ``load=<n>/outcome=quarantined``. Both come from
     a single scan and appear in a single rename, so a row is in exactly one of them, and a load that
-    is repeated after a failure is stored once. The two share a schema, in which the columns that
-    only the other side uses are null.
+    is repeated after a failure is stored once. The files of both have the columns of both, and
+    those that only the other side uses are null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, accepted: StructType, quarantined: StructType) -> None:
         self._spark = spark
         self._folder = folder
         self._files = Files(spark)
-        self._layout_path = f"{folder}/_layout.json"
+        self._columns = {ACCEPTED: accepted.names, QUARANTINED: quarantined.names}
+        self._fields = list({field.name: field for field in [*accepted, *quarantined]}.values())
 
     def has_load(self, load_id: int) -> bool:
         """Whether that load is already stored."""
         return self._files.exists(f"{self._folder}/load={load_id}")
 
-    def write(
-        self,
-        rows: DataFrame,
-        passes: Column,
-        accepted_columns: Sequence[str],
-        quarantined_columns: Sequence[str],
-        load_id: int = 0,
-    ) -> None:
+    def write(self, rows: DataFrame, passes: Column, load_id: int = 0) -> None:
         """Store one load, failing if it exists. Rows for which ``passes`` is not true are quarantined."""
         target = f"{self._folder}/load={load_id}"
         self._files.require_absent(target)
-        columns = {ACCEPTED: list(accepted_columns), QUARANTINED: list(quarantined_columns)}
 
-        def kept(name: str) -> Column:
-            outcomes = [outcome for outcome, names in columns.items() if name in names]
-            return F.when(F.col("outcome").isin(outcomes), F.col(name)).alias(name)
+        def kept(field: StructField) -> Column:
+            outcomes = [outcome for outcome, names in self._columns.items() if field.name in names]
+            return F.when(F.col("outcome").isin(outcomes), F.col(field.name).cast(field.dataType)).alias(field.name)
 
-        screened = rows.withColumn("outcome", F.when(passes, ACCEPTED).otherwise(QUARANTINED)).select(
-            *map(kept, dict.fromkeys([*accepted_columns, *quarantined_columns])), "outcome"
-        )
-        if not self._files.exists(self._layout_path):
-            self._files.write_json(self._layout_path, {"schema": screened.schema.jsonValue(), **columns})
+        screened = rows.withColumn("outcome", F.when(passes, ACCEPTED).otherwise(QUARANTINED))
         draft = f"{self._folder}/_draft-{uuid4().hex}"
-        screened.write.partitionBy("outcome").parquet(draft)
+        screened.select(*map(kept, self._fields), "outcome").write.partitionBy("outcome").parquet(draft)
         self._files.publish(draft, target)
 
     def read(self, outcome: str | None = None) -> DataFrame:
-        """The ``ACCEPTED`` or the ``QUARANTINED`` rows with their own columns, or else both together."""
-        layout = self._files.read_json(self._layout_path)
-        rows = self._spark.read.schema(StructType.fromJson(layout["schema"])).parquet(self._folder)
-        if outcome is None:
-            return rows.drop("load")
-        return rows.where(F.col("outcome") == outcome).select(*layout[outcome])
+        """The ``ACCEPTED`` or the ``QUARANTINED`` rows with their own columns, or else both with their ``outcome``."""
+        schema = StructType(list(self._fields)).add("outcome", "string")
+        rows = read_parquet(self._spark, self._folder, schema).select(*schema.names)
+        return rows if outcome is None else rows.where(F.col("outcome") == outcome).select(*self._columns[outcome])

@@ -13,6 +13,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,6 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read a table that a job appends to. Until the job has made the folder, the table is empty."""
+    paths = [folder] if Files(spark).exists(folder) else []
+    return spark.read.schema(schema).parquet(*paths)
+
+
 class Files:
     """Folder listings and small JSON documents, through the session's Hadoop file systems."""
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.csv_lines import Feed
 from tabwright.operators.ordering import with_file_origin
-from tabwright.plans.feeds.ingest import ingest_lines, numbered_lines
+from tabwright.plans.feeds.ingest import LineLoader, numbered_lines
 from tabwright.plans.feeds.layouts import RENTAL_FEED
-from tabwright.sources.screened_table import ACCEPTED, QUARANTINED, ScreenedTable
-from tabwright.sources.storage import new_work_folder
+from tabwright.sources.screened_table import ACCEPTED, QUARANTINED
+from tabwright.sources.storage import new_work_folder, read_parquet
 from tabwright.sources.tables import read_table
 from tabwright.streaming.job import BatchwiseJob, deliveries, replay
 
@@ -31,18 +31,17 @@ class FileIngest(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed) -> None:
         super().__init__(spark, folder)
-        self.table = ScreenedTable(spark, f"{folder}/lines")
-        self._feed = feed
+        self._loader = LineLoader(spark, f"{folder}/lines", feed)
+        self.table = self._loader.table
         self._headers = f"{folder}/headers"
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_load(batch_id):
             return
         lines = numbered_lines(batch)
-        lines.where(F.col("line_no") == 1).select("file_id", F.col("raw_line").alias("header")).write.parquet(
-            self._headers, mode="append"
-        )
-        ingest_lines(lines, self._feed, self.table, batch_id)
+        headers = lines.where(F.col("line_no") == 1).select("file_id", F.col("raw_line").alias("header"))
+        headers.write.parquet(self._headers, mode="append")
+        self._loader.load(lines, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -50,7 +49,7 @@ class FileIngest(BatchwiseJob):
     def files(self) -> DataFrame:
         """Every file seen so far with its ``header``, also those that have no further line."""
         # A batch that failed halfway has noted its headers twice.
-        return self.spark.read.parquet(self._headers).distinct()
+        return read_parquet(self.spark, self._headers, "file_id string, header string").distinct()
 
 
 def write_as_files(lines: DataFrame, folder: str) -> None:

@@ -52,4 +52,5 @@ def stream_rental_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_season_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream all rental reports into the season totals, and return the totals published last."""
-    return replay_table(SeasonTotals(spark, new_work_folder(spark, "season-totals")), sf_dir, "rental_train", "received_at")
+    job = SeasonTotals(spark, new_work_folder(spark, "season-totals"))
+    return replay_table(job, sf_dir, "rental_train", "received_at")
