@@ -41,7 +41,13 @@ _OPTION_HELP = {
 
 
 def forecast_demand(
-    spark: SparkSession, train_csv: str, score_csv: str, output_csv: str, *, tune: bool = False, single_file: bool = False
+    spark: SparkSession,
+    train_csv: str,
+    score_csv: str,
+    output_csv: str,
+    *,
+    tune: bool = False,
+    single_file: bool = False,
 ) -> None:
     """Fit the demand model on counted hours and forecast the requested ones."""
     grids = DEPTH_GRIDS if tune else None

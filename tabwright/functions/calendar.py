@@ -62,16 +62,16 @@ class DateOverride:
     dates: tuple[str, ...] = ()
     yearly: tuple[str, ...] = ()
 
-    def applies(self, moment: Column) -> Column:
-        """True when the moment lies on one of this override's days."""
-        month_and_day = F.month(moment) * 100 + F.dayofmonth(moment)
+    def applies(self, day: Column) -> Column:
+        """True on this override's days."""
+        month_and_day = F.month(day) * 100 + F.dayofmonth(day)
         yearly = [int(text.replace("-", "")) for text in self.yearly]
-        return falls_on(moment, self.dates) | month_and_day.isin(yearly)
+        return falls_on(day, self.dates) | month_and_day.isin(yearly)
 
 
-def override_flag(flag: Column, moment: Column, overrides: Sequence[DateOverride]) -> Column:
+def override_flag(flag: Column, day: Column, overrides: Sequence[DateOverride]) -> Column:
     """The value of the first override that applies, otherwise the flag. An unknown flag stays unknown."""
-    corrected = F.when(flag.isNull() | moment.isNull(), None)
+    corrected = F.when(flag.isNull() | day.isNull(), None)
     for override in overrides:
-        corrected = corrected.when(override.applies(moment), override.value)
+        corrected = corrected.when(override.applies(day), override.value)
     return corrected.otherwise(flag)

@@ -47,6 +47,12 @@ def fixed_width_bin(number: Column, width: float) -> Column:
     return F.when(F.abs(steps) < 2.0**52, F.floor(steps).cast("double")).otherwise(steps)
 
 
+def evenly_spaced_levels(count: int) -> Column:
+    """The middles of ``count`` equal parts of 0 to 1, as a constant array of quantile levels."""
+    # Written as text, the array reaches the JVM in one call instead of one per level.
+    return F.split(F.lit(" ".join(str((step + 0.5) / count) for step in range(count))), " ").cast("array<double>")
+
+
 def feature_array(columns: Iterable[str]) -> Column:
     """Pack numeric columns, in order and unscaled, into one ``array<double>``."""
     return F.array(*[F.col(name).cast("double") for name in columns]).cast("array<double>")

@@ -1,0 +1,88 @@
+"""Condensing very many training rows into weighted cells, without changing what a tree learns.
+
+A tree splits a feature only between its few bins, so it cannot tell apart rows that share all their
+bins. Their number and their mean label are all that it needs of them. The number of such cells
+levels off as the data grows, so after one aggregation the hundreds of passes of a fit run over the
+cells instead of over the rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.functions.values import evenly_spaced_levels
+from tabwright.learning.training_set import TrainingSet, feature_vector
+
+# A value that is rarer than one in this many rows may share the bin of its neighbour.
+RESOLUTION = 10_000
+
+_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
+
+
+def _bootstrap_draws(chance: Column) -> Column:
+    """From a uniform random number, how often a row enters a bootstrap sample: Poisson with mean 1, as in MLlib."""
+    draws = F.when(chance.isNull(), None)
+    for count, up_to in enumerate(_POISSON_CDF):
+        draws = draws.when(chance < up_to, count)
+    return draws.otherwise(len(_POISSON_CDF))
+
+
+def condense(
+    training: TrainingSet,
+    features: str,
+    label: str,
+    bins: int,
+    *,
+    bootstrap_seeds: Sequence[int] = (),
+    keep_label: bool = False,
+) -> TrainingSet:
+    """One row per cell, with its ``features``, its ``_weight_0`` and its mean ``_label_0``.
+
+    Every value is moved to the nearest centre of a bin. MLlib splits halfway between the values
+    that it sees, which is where the bins meet, so the fitted model applies to unbinned rows as it is.
+
+    Args:
+        bootstrap_seeds: Draw a bootstrap sample of the rows for each seed, and give the cells a
+            numbered weight and label for each sample.
+        keep_label: Keep rows of different labels in different cells, as classes require.
+    """
+    slots = [f"_slot_{at}" for at in range(len(training.rows.first()[features]))]
+    vector = vector_to_array(F.col(features))
+    rows = training.rows.select(*[vector[at].alias(name) for at, name in enumerate(slots)], label)
+    nearest = {name: _nearest(F.col(name), centres) for name, centres in _centres(rows, slots, bins).items()}
+    # A training set's rows keep their places, so a retried task draws the same numbers again.
+    chances = {f"_chance_{at}": F.rand(seed) for at, seed in enumerate(bootstrap_seeds)}
+
+    totals = {}
+    for at, weight in enumerate([_bootstrap_draws(F.col(name)) for name in chances] or [F.lit(1)]):
+        totals[f"_weight_{at}"] = F.sum(weight)
+        totals[f"_label_{at}"] = F.coalesce(F.try_divide(F.sum(weight * F.col(label)), F.sum(weight)), F.lit(0.0))
+    by_cell = rows.withColumns(nearest | chances).groupBy([*slots, label] if keep_label else slots)
+    cells = by_cell.agg(*[total.alias(name) for name, total in totals.items()])
+    return TrainingSet.lay_out(cells, [feature_vector(slots).alias(features), *totals])
+
+
+def _centres(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Each column's distinct values if they are few, otherwise the middles of its equal-frequency bins."""
+    levels = evenly_spaced_levels(RESOLUTION)
+    sketches = rows.agg(*[F.percentile_approx(name, levels, RESOLUTION).alias(name) for name in columns]).first()
+
+    def pick(quantiles: list[float]) -> list[float]:
+        if len(set(quantiles)) > bins:
+            quantiles = [quantiles[int((at + 0.5) * len(quantiles) / bins)] for at in range(bins)]
+        return sorted(set(quantiles))
+
+    return {name: pick(sketches[name]) for name in columns}
+
+
+def _nearest(value: Column, centres: Sequence[float]) -> Column:
+    nearest = F.when(value.isNull(), None)
+    for lower, upper in pairwise(centres):
+        nearest = nearest.when(value <= (lower + upper) / 2, lower)
+    return nearest.otherwise(centres[-1])

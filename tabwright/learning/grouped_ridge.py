@@ -54,8 +54,8 @@ class GroupedRidge:
         chosen = self.own.attach(rows).withColumns(
             {"own_model": F.col("_weights").isNotNull(), "_weights": F.coalesce("_weights", F.lit(list(self.pooled)))}
         )
-        weights = F.col("_weights")
-        prediction = sum((term * weights[at] for at, term in enumerate(self.terms, start=1)), weights[0])
+        products = F.zip_with(F.array(F.lit(1.0), *self.terms), "_weights", lambda term, weight: term * weight)
+        prediction = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
         return chosen.withColumn("prediction", prediction).drop("_weights")
 
 

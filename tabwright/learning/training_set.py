@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import feature_array
@@ -90,7 +90,7 @@ class TrainingSet:
             .select(*columns, FOLD)
         )
         # Every fit caches its own copy of the rows, so few run at once when the rows fill the cluster.
-        slots = 4 * rows.sparkSession.sparkContext.defaultParallelism // partitions
+        slots = 6 * rows.sparkSession.sparkContext.defaultParallelism // partitions
         return cls(materialize(laid_out), size, folds, threading.Semaphore(min(max(slots, 2), MOST_CONCURRENT_FITS)))
 
     def fold(self, number: int) -> DataFrame:
@@ -111,4 +111,15 @@ class TrainingSet:
         if self.size == 0:
             raise ValueError(f"There are no rows to fit {type(estimator).__name__} to.")
         with self._fit_slots:
-            return estimator.copy().fit(self.rows)
+            return _without_summary(estimator.copy().fit(self.rows), self.rows.sparkSession)
+
+
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """Drop a model's training summary, which would be sent along to every task that scores with it.
+
+    The summary holds the session. In Spark 4.1 a session can no longer be serialised once it has
+    used an ``Observation``, and scoring would then fail.
+    """
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark.sparkContext._jvm.scala.Option.empty())
+    return model

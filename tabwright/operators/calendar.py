@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.calendar import date_text, weekday_name, weekday_number
+from tabwright.functions.calendar import DateOverride, date_text, override_flag, weekday_name, weekday_number
 from tabwright.operators.lookup import Lookup
 
 CALENDAR_COLUMNS = ("month", "hour", "dow", "day", "woy", "date", "year")
@@ -35,6 +35,16 @@ def with_calendar_features(rows: DataFrame, timestamp: str = "datetime") -> Data
     )
 
 
+def apply_date_overrides(
+    rows: DataFrame, overrides: Mapping[str, Sequence[DateOverride]], timestamp: str = "datetime"
+) -> DataFrame:
+    """Correct each named day flag by its list of overrides, of which the first that applies wins."""
+    # As a column the day is worked out once; as an expression, once in every branch.
+    dated = rows.withColumn("_day", F.col(timestamp).cast("date"))
+    corrected = {flag: override_flag(F.col(flag), F.col("_day"), rules) for flag, rules in overrides.items()}
+    return dated.withColumns(corrected).drop("_day")
+
+
 def apply_calendar_rules(
     rows: DataFrame, rules: DataFrame, flags: Sequence[str], place: str, timestamp: str = "datetime"
 ) -> DataFrame:
@@ -61,10 +71,10 @@ def apply_calendar_rules(
     winners = Lookup(rules.groupBy(rule_scope.alias("_scope")).agg(*map(first_rule, flags)), ["_scope"])
 
     moment = F.col(timestamp)
-    scopes = list(product((F.col(place), F.lit(None)), (F.year(moment), F.lit(None))))
-    matched = rows
+    matched = rows.withColumns({"_year": F.year(moment), "_month": F.month(moment), "_day": F.dayofmonth(moment)})
+    scopes = list(product((F.col(place), F.lit(None)), (F.col("_year"), F.lit(None))))
     for number, (where, year) in enumerate(scopes):
-        scoped = matched.withColumn("_scope", scope(where, year, F.month(moment), F.dayofmonth(moment)))
+        scoped = matched.withColumn("_scope", scope(where, year, F.col("_month"), F.col("_day")))
         matched = winners.attach(scoped).withColumnsRenamed({f"_{flag}": f"_{flag}_{number}" for flag in flags})
 
     corrections = {}

@@ -81,35 +81,6 @@ def group_percentiles(rows: DataFrame, group: Sequence[str], column: str, percen
     return sketched.select(*group, "value_count", F.explode(by_percent).alias("percent", column))
 
 
-def correlations(rows: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
-    """Pearson's ``correlation`` of each ``feature`` with each ``target``, over the ``pairs`` where both are filled.
-
-    It is null when either side is constant. That is judged from the extremes, since rounding can
-    leave a constant column with a tiny variance.
-    """
-    x, y = F.col("x"), F.col("y")
-    names = [(feature, target) for feature in features for target in targets]
-    values = [F.struct(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")) for a, b in names]
-    points = rows.select(F.posexplode(F.array(*values)).alias("pair", "point")).select("pair", "point.*").dropna()
-    # One empty point per pair, so that a pair without values is reported too.
-    every_pair = rows.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("pair"))
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    measured = (
-        points.unionByName(every_pair, allowMissingColumns=True)
-        .groupBy("pair")
-        .agg(
-            F.count(x).alias("pairs"),
-            F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))).alias("correlation"),
-        )
-    )
-    return measured.select(
-        F.get(F.lit([feature for feature, _ in names]), F.col("pair")).alias("feature"),
-        F.get(F.lit([target for _, target in names]), F.col("pair")).alias("target"),
-        "pairs",
-        "correlation",
-    )
-
-
 def rates_by_category(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """``members``, ``positives`` and their ``rate`` for each ``feature`` and ``value``, null included."""
     return (

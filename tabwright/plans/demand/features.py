@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.calendar import DateOverride, date_text, falls_on, override_flag
+from tabwright.functions.calendar import DateOverride, date_text, falls_on
 from tabwright.functions.counts import to_log_scale
 from tabwright.functions.rules import ideal_flag, peak_flag, sticky_flag
-from tabwright.functions.values import feature_array
-from tabwright.operators.calendar import CALENDAR_COLUMNS, apply_calendar_rules, with_calendar_features
+from tabwright.functions.values import feature_array, is_finite
+from tabwright.operators.calendar import (
+    CALENDAR_COLUMNS,
+    apply_calendar_rules,
+    apply_date_overrides,
+    with_calendar_features,
+)
+from tabwright.operators.correlation import correlations
 from tabwright.operators.lookup import Lookup
-from tabwright.operators.profiling import correlations
-from tabwright.operators.records import both_sides, with_finite_numbers
+from tabwright.operators.records import both_sides, union_all, with_finite_numbers
 from tabwright.plans.demand.records import COMPONENTS, CONDITIONS, COUNTS, STATION_HOUR, has_conditions
+from tabwright.sources.storage import materialize
 from tabwright.sources.tables import read_table
 
 # Days on which riders did not follow the official calendar.
@@ -54,10 +60,7 @@ ALL_FEATURES = tuple(dict.fromkeys(name for names in FAMILY_FEATURES.values() fo
 
 def with_corrected_day_flags(hours: DataFrame, timestamp: str = "datetime") -> DataFrame:
     """Apply the ``DAY_FLAG_OVERRIDES``. Doing so twice changes nothing more."""
-    moment = F.col(timestamp)
-    return hours.withColumns(
-        {flag: override_flag(F.col(flag), moment, rules) for flag, rules in DAY_FLAG_OVERRIDES.items()}
-    )
+    return apply_date_overrides(hours, DAY_FLAG_OVERRIDES, timestamp)
 
 
 def with_hour_features(hours: DataFrame) -> DataFrame:
@@ -150,6 +153,47 @@ def override_date_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def calendar_rule_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many reports each calendar rule decides and changes, per flag, to find the rules that do nothing."""
+    reports, rules = read_table(spark, sf_dir, "rental_train"), read_table(spark, sf_dir, "calendar_rules")
+    # The rules see only a report's city, day and flags, so they are applied once per combination.
+    days = reports.groupBy("city_id", F.col("datetime").cast("date").alias("datetime"), *DAY_FLAGS).count()
+    given = days.withColumns({f"given_{flag}": F.col(flag) for flag in DAY_FLAGS})
+
+    def decision(flag: str) -> Column:
+        changed = F.when(F.col(flag) != F.col(f"given_{flag}"), F.col("count"))
+        return F.struct(F.col(f"{flag}_rule_id").alias("rule_id"), F.lit(flag).alias("flag"), changed.alias("changed"))
+
+    corrected = apply_calendar_rules(given, rules, DAY_FLAGS, place="city_id")
+    decisions = corrected.select("count", F.inline(F.array(*map(decision, DAY_FLAGS)))).dropna(subset="rule_id")
+    stated = rules.unpivot("rule_id", list(DAY_FLAGS), "flag", "value").dropna(subset="value")
+    totals = {"decided_reports": "count", "changed_reports": "changed"}
+    return (
+        union_all([decisions, stated])
+        .groupBy("rule_id", "flag")
+        .agg(*[F.zeroifnull(F.sum(column)).alias(name) for name, column in totals.items()])
+    )
+
+
+def season_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The reports and the rides per season, as the boosted models get to see them."""
+    return totals_by_season(read_table(spark, sf_dir, "rental_train"))
+
+
+def dropped_request_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests that the demand job would leave unanswered, with every missing or unseen value to blame."""
+    seasons = season_lookup(read_table(spark, sf_dir, "rental_train"))
+
+    def finding(name: str) -> Column:
+        reason = F.when(~is_finite(F.col(name)), "missing")
+        if name == "season":
+            reason = reason.when(F.col("count_season").isNull(), "unseen")
+        return F.struct(F.lit(name).alias("feature"), reason.alias("reason"))
+
+    requests = seasons.attach(read_table(spark, sf_dir, "rental_score"))
+    return requests.select("request_id", F.inline(F.array(*map(finding, CONDITIONS)))).dropna(subset="reason")
+
+
 def demand_train_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The demand training table: every report that has a season, with all features and log targets."""
     reports = read_table(spark, sf_dir, "rental_train")
@@ -180,7 +224,7 @@ def demand_feature_preview(spark: SparkSession, sf_dir: str, rows: int = 10) ->
     seasons = season_lookup(train)
     order = ("datetime", "row_id")
     # Each task keeps only its own earliest rows, and features are derived for the winners alone.
-    earliest = [seasons.attach(side, "inner").orderBy(*order).limit(rows) for side in (train, score)]
+    earliest = [materialize(seasons.attach(side, "inner").orderBy(*order).limit(rows)) for side in (train, score)]
     position = F.row_number().over(Window.partitionBy("side").orderBy(*order)).alias("position")
     return with_hour_features(both_sides(*earliest)).select(
         "side", position, "row_id", "datetime", "hour", "dow", *DAY_FLAGS, "count_season", *HOUR_FLAGS

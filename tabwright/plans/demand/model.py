@@ -142,7 +142,11 @@ class DemandModel:
         there is no join in which a repeated hour could multiply.
         """
         families = self.families
-        rows = model_inputs(hours, self.seasons).withColumns(family_vectors(families))
+        rows = model_inputs(hours, self.seasons)
+        if not rows.isStreaming:
+            # Like rows take like paths through the deep trees, which then stay in the processor's cache.
+            rows = rows.sortWithinPartitions(*_MOST_TELLING)
+        rows = rows.withColumns(family_vectors(families))
         for model in self.members.values():
             rows = model.transform(rows)
         forecast = blended_count() if len(families) > 1 else F.col(f"{families[0]}_count")

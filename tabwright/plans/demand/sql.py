@@ -75,7 +75,7 @@ WHERE datetime::DATE IN ('2011-04-15', '2012-04-16', '2011-11-25', '2012-11-23')
 GROUP BY 1, 2, 3, 4, 5
 """
 
-CITY_CALENDAR_OVERRIDES_SQL = """
+_RULED_REPORTS = """
 WITH city_days AS (SELECT DISTINCT city_id, datetime::DATE AS day FROM rental_train),
 winners AS (
     SELECT d.city_id, d.day,
@@ -88,13 +88,37 @@ winners AS (
 )
 SELECT t.record_id, t.city_id,
     coalesce(w.workingday, t.workingday) AS workingday, coalesce(h.holiday, t.holiday) AS holiday,
-    w.rule_id AS workingday_rule_id, h.rule_id AS holiday_rule_id
+    w.rule_id AS workingday_rule_id, h.rule_id AS holiday_rule_id,
+    t.workingday AS given_workingday, t.holiday AS given_holiday
 FROM rental_train t
 LEFT JOIN winners ON winners.city_id = t.city_id AND winners.day = t.datetime::DATE
 LEFT JOIN calendar_rules w ON w.rule_id = CASE WHEN t.workingday IS NOT NULL THEN workingday_rule END
 LEFT JOIN calendar_rules h ON h.rule_id = CASE WHEN t.holiday IS NOT NULL THEN holiday_rule END
 """
 
+CITY_CALENDAR_OVERRIDES_SQL = f"SELECT * EXCLUDE (given_workingday, given_holiday) FROM ({_RULED_REPORTS})"
+
+CALENDAR_RULE_USAGE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT rule_id, '{flag}' AS flag, count(record_id) AS decided_reports,
+        count(*) FILTER (given_{flag} <> r.{flag}) AS changed_reports
+    FROM calendar_rules r LEFT JOIN ({_RULED_REPORTS}) ON {flag}_rule_id = rule_id
+    WHERE r.{flag} IS NOT NULL
+    GROUP BY rule_id"""
+    for flag in ("workingday", "holiday")
+)
+
+DROPPED_REQUEST_AUDIT_SQL = """
+SELECT request_id, feature, 'missing' AS reason
+FROM rental_score
+UNPIVOT INCLUDE NULLS (value FOR feature IN (season, holiday, workingday, weather, temp, atemp, humidity, windspeed))
+WHERE isfinite(value) IS NOT TRUE
+UNION ALL
+SELECT request_id, 'season', 'unseen'
+FROM rental_score ANTI JOIN (FROM rental_train WHERE "count" IS NOT NULL) USING (season)
+WHERE season IS NOT NULL
+"""
+
 DEMAND_TRAIN_FEATURES_SQL = f"""
 SELECT record_id, {_SHARED_COLUMNS},
     {_log("casual")} AS casual_log, {_log("registered")} AS registered_log, {_log("count")} AS count_log,

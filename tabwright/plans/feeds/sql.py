@@ -45,7 +45,7 @@ def _ingest(table: str, layout: str, keyless: str) -> str:
         FROM lines d LEFT JOIN (FROM lines WHERE line_no = 1) h USING (file_id)
         WHERE d.line_no <> 1
     ),
-    judged AS (
+    rated AS (
         SELECT *, CASE WHEN header_width IS NULL THEN 'no_header'
                        WHEN width IS DISTINCT FROM header_width THEN 'malformed'
                        WHEN NOT ({all_fit}) THEN 'bad_value'
@@ -53,7 +53,7 @@ def _ingest(table: str, layout: str, keyless: str) -> str:
                        ELSE 'ok' END AS status
         FROM bound
     )
-    SELECT file_id, line_id, status, {values} FROM judged"""
+    SELECT file_id, line_id, status, {values} FROM rated"""
 
 
 RENTAL_LINES_SQL = _ingest(

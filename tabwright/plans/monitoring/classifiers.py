@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.values import is_finite
 from tabwright.learning.calibration import fit_logistic_curves
-from tabwright.operators.metrics import approximate_roc_auc, confusion_metrics, roc_auc, roc_curve
+from tabwright.operators.metrics import approximate_roc_auc, best_threshold, confusion_metrics, roc_auc, roc_curve
 from tabwright.plans.survival.features import is_labelled
 from tabwright.sources.tables import read_table
 
@@ -49,6 +49,11 @@ def classifier_roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return roc_curve(_scored_entries(spark, sf_dir), MODEL, "survived", "score")
 
 
+def classifier_best_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cut-off that would have given each logged classifier its best weighted F1, to check the usual 0.5."""
+    return best_threshold(_scored_entries(spark, sf_dir), MODEL, "survived", "score")
+
+
 def score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The logistic curve that turns each logged classifier's scores into calibrated probabilities."""
     entries = _entries(spark, sf_dir).where(F.col("score").between(0, 1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.counts import component_sum, from_log_scale
 from tabwright.functions.errors import mae, rmse, rmsle
+from tabwright.operators.calendar import with_calendar_features
 from tabwright.operators.profiling import group_percentiles
 from tabwright.plans.demand.features import FAMILIES
 from tabwright.plans.demand.model import blended_count, members_of, with_family_counts
@@ -153,3 +154,10 @@ def forecast_error_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     misses = _checked_forecasts(spark, sf_dir).withColumn("miss", miss)
     percentiles = group_percentiles(misses, ["city_id"], "miss", (50, 90, 99))
     return percentiles.select("city_id", "percent", F.col("value_count").alias("hours"), "miss")
+
+
+def forecast_bias_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The blended forecast's error in each hour of the week; ``log_bias`` is positive where it runs high."""
+    hours = with_calendar_features(_checked_forecasts(spark, sf_dir))
+    bias = F.avg(F.log1p("forecast") - F.log1p("count"))
+    return hours.groupBy("dow", "hour").agg(*error_totals(), bias.alias("log_bias"))

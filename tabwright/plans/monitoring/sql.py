@@ -64,16 +64,24 @@ LEFT JOIN cities USING (city_id)
 QUALIFY position <= 5
 """
 
+FORECAST_BIAS_BY_HOUR_SQL = f"""
+SELECT dayofweek(datetime)::INT AS dow, hour(datetime)::INT AS hour, {ERROR_TOTALS_SQL},
+    avg(ln(1 + forecast) - ln(1 + actual)) AS log_bias
+FROM ({CHECKED_FORECASTS_SQL}) GROUP BY 1, 2
+"""
+
 LABELLED_ENTRIES_SQL = """
 SELECT * FROM classifier_log
 QUALIFY row_number() OVER (PARTITION BY model_name, passenger_id ORDER BY entry_id DESC) = 1 AND survived IN (0, 1)
 """
 
+_CONFUSION_COUNTS = "tp AS true_positives, fp AS false_positives, fn AS false_negatives, tn AS true_negatives"
+_WEIGHTED_F1 = """
+    ((tp + fn) * 2 * tp / greatest(2 * tp + fp + fn, 1) + (tn + fp) * 2 * tn / greatest(2 * tn + fp + fn, 1))
+        / (tp + fp + fn + tn)"""
+
 CLASSIFIER_WEIGHTED_F1_SQL = f"""
-SELECT model_name, tp AS true_positives, fp AS false_positives, fn AS false_negatives, tn AS true_negatives,
-    (tp + tn) / n AS accuracy,
-    ((tp + fn) * 2 * tp / greatest(2 * tp + fp + fn, 1) + (tn + fp) * 2 * tn / greatest(2 * tn + fp + fn, 1)) / n
-        AS weighted_f1
+SELECT model_name, {_CONFUSION_COUNTS}, (tp + tn) / n AS accuracy, {_WEIGHTED_F1} AS weighted_f1
 FROM (
     SELECT model_name, count(*) AS n,
         count(*) FILTER (prediction = 1 AND survived = 1) AS tp,
@@ -110,6 +118,17 @@ SELECT model_name, position, threshold, tp AS true_positives, fp AS false_positi
 FROM counted
 """
 
+CLASSIFIER_BEST_THRESHOLD_SQL = f"""
+SELECT model_name, threshold, {_CONFUSION_COUNTS}, {_WEIGHTED_F1} AS weighted_f1
+FROM (
+    SELECT model_name, threshold, true_positives AS tp, false_positives AS fp,
+        max(true_positives) OVER model - true_positives AS fn, max(false_positives) OVER model - false_positives AS tn
+    FROM ({CLASSIFIER_ROC_CURVE_SQL})
+    WINDOW model AS (PARTITION BY model_name)
+)
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY round(weighted_f1, 9) DESC, threshold DESC) = 1
+"""
+
 _CONDITIONS = "season holiday workingday weather temp atemp humidity windspeed"
 _PASSENGER = "pclass name sex age sibsp parch ticket fare cabin embarked"
 _TEXTS = ("name", "sex", "ticket", "cabin", "embarked")

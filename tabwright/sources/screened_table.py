@@ -39,13 +39,20 @@ class ScreenedTable:
         target = f"{self._folder}/load={load_id}"
         self._files.require_absent(target)
 
-        def kept(field: StructField) -> Column:
-            outcomes = [outcome for outcome, names in self._columns.items() if field.name in names]
-            return F.when(F.col("outcome").isin(outcomes), F.col(field.name).cast(field.dataType)).alias(field.name)
+        accepted = F.col("_accepted")
 
-        screened = rows.withColumn("outcome", F.when(passes, ACCEPTED).otherwise(QUARANTINED))
+        def kept(field: StructField) -> Column:
+            value = F.col(field.name).cast(field.dataType)
+            if field.name not in self._columns[QUARANTINED]:
+                value = F.when(accepted, value)
+            elif field.name not in self._columns[ACCEPTED]:
+                value = F.when(~accepted, value)
+            return value.alias(field.name)
+
+        outcome = F.when(accepted, ACCEPTED).otherwise(QUARANTINED).alias("outcome")
+        screened = rows.withColumn("_accepted", passes.eqNullSafe(True)).select(*map(kept, self._fields), outcome)
         draft = f"{self._folder}/_draft-{uuid4().hex}"
-        screened.select(*map(kept, self._fields), "outcome").write.partitionBy("outcome").parquet(draft)
+        screened.write.partitionBy("outcome").parquet(draft)
         self._files.publish(draft, target)
 
     def read(self, outcome: str | None = None) -> DataFrame:

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.csv_lines import Feed
 from tabwright.operators.ordering import with_file_origin
 from tabwright.plans.feeds.ingest import LineLoader, numbered_lines
-from tabwright.plans.feeds.layouts import RENTAL_FEED
 from tabwright.sources.screened_table import ACCEPTED, QUARANTINED
-from tabwright.sources.storage import new_work_folder, read_parquet
-from tabwright.sources.tables import read_table
-from tabwright.streaming.job import BatchwiseJob, deliveries, replay
+from tabwright.sources.storage import read_parquet
+from tabwright.streaming.job import BatchwiseJob
 
 
 def follow_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,58 +31,36 @@ class FileIngest(BatchwiseJob):
         super().__init__(spark, folder)
         self._loader = LineLoader(spark, f"{folder}/lines", feed)
         self.table = self._loader.table
-        self._headers = f"{folder}/headers"
+        self._seen_files = f"{folder}/seen_files"
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_load(batch_id):
             return
         lines = numbered_lines(batch)
-        headers = lines.where(F.col("line_no") == 1).select("file_id", F.col("raw_line").alias("header"))
-        headers.write.parquet(self._headers, mode="append")
+        # A batch that fails after this notes its files twice, which changes no total.
+        lines.where(F.col("line_no") == 1).select("file_id").write.parquet(self._seen_files, mode="append")
         self._loader.load(lines, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def files(self) -> DataFrame:
-        """Every file seen so far with its ``header``, also those that have no further line."""
-        # A batch that failed halfway has noted its headers twice.
-        return read_parquet(self.spark, self._headers, "file_id string, header string").distinct()
-
-
-def write_as_files(lines: DataFrame, folder: str) -> None:
-    """Turn a table of raw lines back into its files, one in each ``file_id=<id>`` below the folder."""
-    is_header = F.col("line_no") == 1
-    # A missing header is written as an empty line, so that no data line takes its place.
-    headers = lines.groupBy("file_id").agg(F.min(F.when(is_header, F.col("raw_line"))).alias("raw_line"))
-    # A line break inside a line would split it in two. It is as unreadable as its replacement.
-    text = F.regexp_replace(F.coalesce("raw_line", F.lit("")), r"[\r\n]", "\N{REPLACEMENT CHARACTER}")
-    (
-        headers.unionByName(lines.where(~is_header), allowMissingColumns=True)
-        .repartition("file_id")
-        .sortWithinPartitions("file_id", F.asc_nulls_first("line_no"))
-        .select("file_id", text)
-        .write.mode("append")
-        .partitionBy("file_id")
-        .text(folder)
-    )
+    def totals_by_file(self, *totals: Column) -> DataFrame:
+        """``loaded_lines``, ``rejected_lines`` and further aggregates of every file, also one with only a header."""
+        seen = read_parquet(self.spark, self._seen_files, "file_id string")
+        return (
+            self.read()
+            .unionByName(seen, allowMissingColumns=True)
+            .groupBy("file_id")
+            .agg(
+                F.count_if(F.col("outcome") == ACCEPTED).alias("loaded_lines"),
+                F.count_if(F.col("outcome") == QUARANTINED).alias("rejected_lines"),
+                *totals,
+            )
+        )
 
 
-def stream_rental_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Let the raw rental files land and be loaded, and return what each of them contributed."""
-    job = FileIngest(spark, new_work_folder(spark, "rental-files"), RENTAL_FEED)
-    parts = deliveries(read_table(spark, sf_dir, "rental_lines"), "file_id")
-    lines = replay(job, parts, land=write_as_files, follow=lambda landing: follow_files(spark, landing))
-    file_id = F.regexp_extract("file_id", r"/file_id=(-?\d+)/[^/]+$", 1).cast("bigint").alias("file_id")
-    return (
-        lines.unionByName(job.files(), allowMissingColumns=True)
-        .groupBy("file_id")
-        .agg(
-            F.count_if(F.col("outcome") == ACCEPTED).alias("loaded_lines"),
-            F.count_if(F.col("outcome") == QUARANTINED).alias("rejected_lines"),
-            F.min("datetime").alias("first_hour"),
-            F.max("datetime").alias("last_hour"),
-            F.sum("count").alias("rides"),
-        )
-        .withColumn("file_id", file_id)
+def rental_totals_by_file(job: FileIngest) -> DataFrame:
+    """What each rental file has contributed: its lines, the hours that they span, and their rides."""
+    return job.totals_by_file(
+        F.min("datetime").alias("first_hour"), F.max("datetime").alias("last_hour"), F.sum("count").alias("rides")
     )

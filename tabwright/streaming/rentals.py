@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabwright.plans.demand.features import totals_by_season
 from tabwright.plans.demand.records import current_reports, reported_counts
+from tabwright.session import session_settings
 from tabwright.sources.storage import new_work_folder
 from tabwright.sources.versioned_table import VersionedTable
 from tabwright.streaming.job import REPLAY_PERIOD, BatchwiseJob, StreamJob, replay_table
 
+SEASON_STATE_STORES = 4
+
 
 class CurrentCounts(BatchwiseJob):
     """A table with the current report of every station hour. An older report never overwrites a newer one."""
@@ -40,6 +43,11 @@ class SeasonTotals(StreamJob):
         totals = totals_by_season(stream).writeStream.outputMode("complete")
         return totals.foreachBatch(lambda current, _: self.table.replace_all(current))
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream keeps one state store per shuffle partition and commits them all in every batch.
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(SEASON_STATE_STORES)}):
+            return super().start(stream, every)
+
     def read(self) -> DataFrame:
         return self.table.read()
 

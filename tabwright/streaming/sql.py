@@ -1,7 +1,6 @@
 """What the continuous jobs must hold once all rows have arrived, stated in DuckDB SQL for the tests."""
 
 from tabwright.plans.demand.sql import CURRENT_REPORTS_SQL
-from tabwright.plans.feeds.sql import RENTAL_LINES_SQL
 from tabwright.plans.monitoring.sql import (
     CHECKED_FORECASTS_SQL,
     ERROR_TOTALS_SQL,
@@ -13,13 +12,6 @@ CURRENT_COUNTS_SQL = f"""
 SELECT station_id, datetime, record_id, city_id, casual, registered, "count", received_at FROM ({CURRENT_REPORTS_SQL})
 """
 
-RENTAL_FILE_TOTALS_SQL = f"""
-SELECT file_id, count(*) FILTER (status = 'ok') AS loaded_lines, count(*) FILTER (status <> 'ok') AS rejected_lines,
-    min(datetime) AS first_hour, max(datetime) AS last_hour, sum("count")::BIGINT AS rides
-FROM (SELECT DISTINCT file_id FROM rental_lines) LEFT JOIN ({RENTAL_LINES_SQL}) USING (file_id)
-GROUP BY file_id
-"""
-
 BLEND_PROGRESS_SQL = f"""
 SELECT station_id, datetime, arrived, "count"
 FROM (

@@ -1,7 +1,7 @@
 """Comparing Spark results with DuckDB's, and other small conveniences."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
 
 import duckdb
@@ -76,19 +76,6 @@ def assert_matches_sql(frame, tables, sql):
     assert_same_rows(tuples(frame), cursor.fetchall())
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change settings of the session for a while."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def plan_of(frame):
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as printed:

@@ -87,7 +87,8 @@ ODD_RENTAL_FILES = [
         *[f"1,2011-01-01 00:00:00,,1,,{temp}" for temp in ("1.", ".5", "NaN", "Infinity", "1e999", "1d", "0x1", "1e")],
         *[f"1,{moment},,1,,1" for moment in ("2011-02-29 00:00:00", "2011-01-01 24:00:00", "2011-01-01 23:59:60")],
         *[f"1,{moment},,1,,1" for moment in ("2011-01-01", "2011-01-01T00:00:00", "2011-01-01 00:00:00.5", '""')],
-        *[f"1,2011-01-01 00:00:00,{note},1,,1" for note in ('a"b', '"a"b', ' "a"', '"a', '"""', '"' + '""' * 5000 + '"')],
+        *[f"1,2011-01-01 00:00:00,{note},1,,1" for note in ('a"b', '"a"b', ' "a"', '"a', '"""')],
+        '1,2011-01-01 00:00:00,"' + '""' * 5000 + '",1,,1',
         "1,2011-01-01 00:00:00,,1,",
         "1,2011-01-01 00:00:00,,1,,1,",
         "x,,,,,",

@@ -79,8 +79,8 @@ def test_working_day_overrides(check):
         ("2012-04-15", 2, 2),
         ("2011-04-15", None, None),
     ]
-    check("datetime string, workingday int", cases, "workingday", hour_features)
-    check("datetime string, workingday int", cases, "workingday", lambda rows: with_corrected_day_flags(hour_features(rows)))
+    for once_or_twice in (hour_features, lambda rows: with_corrected_day_flags(hour_features(rows))):
+        check("datetime string, workingday int", cases, "workingday", once_or_twice)
 
 
 def test_holiday_overrides(check):

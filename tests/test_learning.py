@@ -5,14 +5,16 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabwright.learning.calibration import fit_logistic_curves
+from tabwright.learning.cells import condense
 from tabwright.learning.concurrency import concurrently
 from tabwright.learning.ensembles import transform_with_first_trees
-from tabwright.learning.fitting import fit_model, forest_importances
+from tabwright.learning.fitting import CONDENSE_SETTING, fit_model, forest_importances, positive_probability
 from tabwright.learning.grouped_ridge import GroupedRidge
 from tabwright.learning.imputation import ModelImputer, fill_in_turns
 from tabwright.learning.training_set import (
@@ -22,6 +24,7 @@ from tabwright.learning.training_set import (
     partitions_for,
 )
 from tabwright.learning.tuning import grid_search, out_of_fold
+from tabwright.session import session_settings
 from tabwright.sources.tables import small_table
 from tests.helpers import pandas_of, records, tuples
 
@@ -71,6 +74,13 @@ def test_nothing_to_learn_from_is_said_plainly(points):
         out_of_fold(LinearRegression(), nothing)
 
 
+def test_a_model_still_scores_in_a_session_that_has_used_an_observation(spark, points):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    training = laid_out(session.createDataFrame(points.toArrow()))
+    assert len(fit_model(RandomForestClassifier(numTrees=2), training).transform(training.rows).collect()) == 600
+
+
 def test_threads_inherit_the_job_group_and_pass_errors_on(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
@@ -95,6 +105,55 @@ def test_a_forest_grown_in_groves_is_the_mean_of_all_its_trees(training):
     assert of_a + of_b == pytest.approx(1)
 
 
+class TestFittingOnCells:
+    @pytest.fixture
+    def coarse(self, points):
+        """Few distinct inputs, so that MLlib's bins and the cells' bins are the same."""
+        return laid_out(points.withColumns({"a": F.round(F.col("a") * 2), "b": F.round("b")}))
+
+    @staticmethod
+    def on_cells(estimator, training):
+        with session_settings(training.rows.sparkSession, {CONDENSE_SETTING: "1"}):
+            return fit_model(estimator, training)
+
+    @staticmethod
+    def outputs(model, training, column="prediction"):
+        return np.array(tuples(model.transform(training.rows).select(column))).ravel()
+
+    def test_cells_hold_all_the_rows(self, points, training):
+        cells = pandas_of(condense(training, "features", "y", bins=4).rows.drop("features"))
+        assert len(cells) == 16
+        assert cells._weight_0.sum() == 600
+        assert cells._weight_0 @ cells._label_0 == pytest.approx(pandas_of(points).y.sum())
+
+    def test_bootstrap_samples_are_drawn_from_the_rows(self, training):
+        cell = condense(training, "features", "y", bins=1, bootstrap_seeds=range(0, 3000, 100)).rows.first()
+        sizes = np.array([cell[f"_weight_{sample}"] for sample in range(30)])
+        assert sizes.mean() == pytest.approx(600, abs=15)
+        assert sizes.std() == pytest.approx(600**0.5, rel=0.4)
+
+    def test_boosted_regression_learns_the_same(self, coarse):
+        boosted = GBTRegressor(labelCol="y", maxIter=4, maxDepth=2, minInstancesPerNode=30)
+        from_cells, from_rows = self.on_cells(boosted, coarse), fit_model(boosted, coarse)
+        assert self.outputs(from_cells, coarse) == pytest.approx(self.outputs(from_rows, coarse))
+        errors = [model.evaluateEachIteration(coarse.rows, "squared") for model in (from_cells, from_rows)]
+        assert errors[0] == pytest.approx(errors[1])
+
+    def test_boosted_classification_learns_the_same(self, coarse):
+        boosted, chance = GBTClassifier(maxIter=4, maxDepth=2), positive_probability()
+        expected = self.outputs(fit_model(boosted, coarse), coarse, chance)
+        assert self.outputs(self.on_cells(boosted, coarse), coarse, chance) == pytest.approx(expected)
+
+    def test_a_forest_is_as_good_on_unbinned_rows(self, training):
+        forest = RandomForestRegressor(labelCol="y", numTrees=8, maxDepth=12, minInstancesPerNode=5, seed=1)
+        evaluator = RegressionEvaluator(labelCol="y")
+        from_cells, from_rows = (
+            evaluator.evaluate(fit(forest, training.without_fold(0)).transform(training.fold(0)))
+            for fit in (self.on_cells, fit_model)
+        )
+        assert from_cells == pytest.approx(from_rows, rel=0.1)
+
+
 def test_the_first_trees_of_a_forest_vote_alone(training):
     forest = fit_model(RandomForestClassifier(numTrees=6, maxDepth=3, seed=1), training)
     first = forest.trees[:4]

@@ -7,7 +7,8 @@ import pytest
 from tabwright.plans.demand import features as demand
 from tabwright.plans.monitoring import classifiers, forecasts
 from tabwright.plans.survival import features as survival
-from tests.helpers import plan_of, session_settings
+from tabwright.session import session_settings
+from tests.helpers import plan_of
 
 SHUFFLES = {
     demand.calendar_features: 0,
