@@ -19,6 +19,9 @@ from tabwright.learning.training_set import TrainingSet, partitions_for
 # Every learner gets a seed: PySpark's default is a string hash, which differs from run to run.
 SEED = 42
 
+# Every boosting task is sent all the trees since the last checkpoint, so checkpoints are kept close together.
+TREES_PER_CHECKPOINT = 3
+
 CONDENSE_SETTING = "spark.tabwright.condenseFromRows"
 DEFAULT_CONDENSE_FROM_ROWS = 100_000_000
 

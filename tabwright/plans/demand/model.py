@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.counts import component_sum, from_log_scale, weighted_blend
 from tabwright.learning.concurrency import concurrently
-from tabwright.learning.fitting import SEED, fit_model
+from tabwright.learning.fitting import SEED, TREES_PER_CHECKPOINT, fit_model
 from tabwright.learning.training_set import TrainingSet, feature_vector
 from tabwright.learning.tuning import Grid, Search, grid_search, with_settings
 from tabwright.operators.lookup import Lookup
@@ -38,8 +38,7 @@ DEPTH_GRIDS: Mapping[str, Grid] = {"forest": {"maxDepth": (12, 15)}, "boosted":
 TUNING_FOLDS = 3
 FOREST_PERCENT = 20
 
-# Every boosting task is sent all the trees since the last checkpoint, so checkpoints are kept close together.
-_LEARNERS = {"forest": RandomForestRegressor, "boosted": partial(GBTRegressor, checkpointInterval=3)}
+_LEARNERS = {"forest": RandomForestRegressor, "boosted": partial(GBTRegressor, checkpointInterval=TREES_PER_CHECKPOINT)}
 _MOST_TELLING = ("hour", "workingday", "season", "temp")
 
 

@@ -68,9 +68,9 @@ def with_passenger_features(passengers: DataFrame) -> DataFrame:
     )
 
 
-def read_passengers(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_passengers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The passengers with an outcome, and those to score."""
-    return read_table(spark, sf_dir, "passenger_train"), read_table(spark, sf_dir, "passenger_score")
+    return read_table(spark, folder, "passenger_train"), read_table(spark, folder, "passenger_score")
 
 
 def _feature_tables(spark: SparkSession, sf_dir: str) -> list[DataFrame]:

@@ -23,13 +23,12 @@ def folder(scratch):
 
 
 @pytest.fixture(scope="session")
-def spark(scratch):
+def spark():
     # A zone with daylight saving, so that any dependence on the session's zone shows.
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": str(scratch / "shared"),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -31,6 +31,10 @@ def test_every_report_states_its_purpose():
     assert all(catalog.purpose(report).endswith(".") for report in catalog.reports().values())
 
 
+def test_every_report_returns_a_table():
+    assert {report.__annotations__["return"] for report in catalog.reports().values()} == {"DataFrame"}
+
+
 def test_a_report_is_written(spark, small, folder):
     run("report", "forecast_blend", small, "--output", folder / "out")
     assert_matches_sql(spark.read.parquet(str(folder / "out")), small, FORECAST_BLEND_SQL)
