@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabwright.functions.values import any_of
+
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
@@ -51,7 +53,8 @@ def period_start(moment: Column, period: str) -> Column:
 
 def falls_on(moment: Column, dates: Iterable[str]) -> Column:
     """True when the moment lies on one of the ``yyyy-MM-dd`` dates."""
-    return moment.cast("date").isin([date.fromisoformat(text) for text in dates])
+    # Spark turns each equality into a range of the timestamp, which can reach a scan. It does not for a list.
+    return any_of(moment.cast("date") == date.fromisoformat(text) for text in dates)
 
 
 @dataclass(frozen=True)

@@ -2,19 +2,25 @@
 
 All groups are fitted together by Newton's method. An iteration is one aggregation over the distinct
 scores of the groups that are still open, so a group may be of any size, and there may be any number.
+The search starts from the curve that fits a histogram of the scores, which leaves one or two such passes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.values import clamp
 from tabwright.operators.lookup import Lookup
 from tabwright.operators.records import union_all
 from tabwright.sources.storage import materialize
 
+HISTOGRAM_BINS = 2**14
 MOST_ITERATIONS = 200
 # A group is done when a Newton step promises less than this share of its objective.
 RELATIVE_GAIN = 1e-13
@@ -34,8 +40,7 @@ def fit_logistic_curves(rows: DataFrame, group: Sequence[str], label: str, score
     """
     by_score = rows.groupBy(*group, F.col(score).alias("_score"))
     points = materialize(by_score.agg(F.count("*").alias("_rows"), F.sum(label).alias("_positives")))
-    zero = F.lit(0.0)
-    open_points = points.withColumn("_at", _position(zero, zero, zero, zero, F.lit(float("inf"))))
+    open_points = Lookup(_starting_positions(points, group), group).attach(points)
     finished = []
     for _ in range(MOST_ITERATIONS):
         progress = Lookup(_newton_step(open_points, group), group)
@@ -57,6 +62,33 @@ def _position(slope: Column, intercept: Column, slope_step: Column, intercept_st
     )
 
 
+def _starting_positions(points: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's best curve for a histogram of its scores, which is small enough to be solved in one place."""
+
+    @F.pandas_udf("array<double>")
+    def solve(score: pd.Series, rows: pd.Series, positives: pd.Series) -> list:
+        design, curve = np.column_stack([score, np.ones(len(score))]), np.zeros(2)
+        for _ in range(MOST_ITERATIONS):
+            chance = (1 + np.tanh(design @ curve / 2)) / 2
+            gradient = design.T @ (rows.values * chance - positives.values) + curve
+            hessian = (design.T * (rows.values * chance * (1 - chance))) @ design + np.eye(2)
+            step = np.linalg.solve(hessian, gradient)
+            curve -= step
+            if np.abs(step).max() < 1e-9:
+                return curve.tolist()
+        return [0.0, 0.0]
+
+    score, rows = F.col("_score"), F.col("_rows")
+    histogram = points.groupBy(*group, F.floor(clamp(score, 0, 1) * HISTOGRAM_BINS)).agg(
+        (F.sum(score * rows) / F.sum(rows)).alias("_score"),
+        F.sum(rows).alias("_rows"),
+        F.sum("_positives").alias("_positives"),
+    )
+    curves = histogram.groupBy(*group).agg(solve("_score", "_rows", "_positives").alias("_curve"))
+    start = _position(F.col("_curve")[0], F.col("_curve")[1], F.lit(0.0), F.lit(0.0), F.lit(math.inf))
+    return curves.select(*group, start.alias("_at"))
+
+
 def _loss_and_derivatives(points: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group's loss at its position, with the penalised gradient ``g`` and Hessian ``h``."""
     score, rows, positives = F.col("_score"), F.col("_rows"), F.col("_positives")

@@ -1,9 +1,9 @@
-"""Condensing very many training rows into weighted cells, without changing what a tree learns.
+"""Fitting trees on weighted cells instead of on very many rows.
 
 A tree splits a feature only between its few bins, so it cannot tell apart rows that share all their
 bins. Their number and their mean label are all that it needs of them. The number of such cells
 levels off as the data grows, so after one aggregation the hundreds of passes of a fit run over the
-cells instead of over the rows.
+cells, and every row still counts.
 """
 
 from __future__ import annotations
@@ -12,63 +12,99 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import evenly_spaced_levels
+from tabwright.learning.groves import fit_and_average, split_forest
 from tabwright.learning.training_set import TrainingSet, feature_vector
 
-# A value that is rarer than one in this many rows may share the bin of its neighbour.
+# A value that is rarer than one in this many rows may share the bin of its neighbour, as in MLlib.
 RESOLUTION = 10_000
 
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
 
 
-def _bootstrap_draws(chance: Column) -> Column:
-    """From a uniform random number, how often a row enters a bootstrap sample: Poisson with mean 1, as in MLlib."""
-    draws = F.when(chance.isNull(), None)
-    for count, up_to in enumerate(_POISSON_CDF):
-        draws = draws.when(chance < up_to, count)
-    return draws.otherwise(len(_POISSON_CDF))
-
-
-def condense(
-    training: TrainingSet,
-    features: str,
-    label: str,
-    bins: int,
-    *,
-    bootstrap_seeds: Sequence[int] = (),
-    keep_label: bool = False,
-) -> TrainingSet:
-    """One row per cell, with its ``features``, its ``_weight_0`` and its mean ``_label_0``.
+def learns_from_cells(estimator: Estimator) -> bool:
+    """Whether the estimator, as it is set up, would learn the same from cells as from their rows."""
+    if isinstance(estimator, RandomForestRegressor):
+        suits = estimator.getBootstrap() and estimator.getNumTrees() > 1
+    elif isinstance(estimator, (GBTRegressor, GBTClassifier)):
+        suits = estimator.getLossType() != "absolute" and not estimator.isDefined("validationIndicatorCol")
+    else:
+        return False
+    return suits and estimator.getSubsamplingRate() == 1 and not estimator.isDefined("weightCol")
 
-    Every value is moved to the nearest centre of a bin. MLlib splits halfway between the values
-    that it sees, which is where the bins meet, so the fitted model applies to unbinned rows as it is.
 
-    Args:
-        bootstrap_seeds: Draw a bootstrap sample of the rows for each seed, and give the cells a
-            numbered weight and label for each sample.
-        keep_label: Keep rows of different labels in different cells, as classes require.
+class Cells:
+    """A training set as one tree estimator sees it.
+
+    Every value is moved to the nearest centre of a bin. MLlib splits halfway between the values
+    that it is shown, which is where the bins meet, so the fitted model applies to unbinned rows.
     """
-    slots = [f"_slot_{at}" for at in range(len(training.rows.first()[features]))]
-    vector = vector_to_array(F.col(features))
-    rows = training.rows.select(*[vector[at].alias(name) for at, name in enumerate(slots)], label)
-    nearest = {name: _nearest(F.col(name), centres) for name, centres in _centres(rows, slots, bins).items()}
-    # A training set's rows keep their places, so a retried task draws the same numbers again.
-    chances = {f"_chance_{at}": F.rand(seed) for at, seed in enumerate(bootstrap_seeds)}
-
-    totals = {}
-    for at, weight in enumerate([_bootstrap_draws(F.col(name)) for name in chances] or [F.lit(1)]):
-        totals[f"_weight_{at}"] = F.sum(weight)
-        totals[f"_label_{at}"] = F.coalesce(F.try_divide(F.sum(weight * F.col(label)), F.sum(weight)), F.lit(0.0))
-    by_cell = rows.withColumns(nearest | chances).groupBy([*slots, label] if keep_label else slots)
-    cells = by_cell.agg(*[total.alias(name) for name, total in totals.items()])
-    return TrainingSet.lay_out(cells, [feature_vector(slots).alias(features), *totals])
-
-
-def _centres(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+
+    def __init__(self, trees: Estimator, training: TrainingSet) -> None:
+        self._trees = trees
+        self._row_count = training.size
+        features, label = trees.getFeaturesCol(), trees.getLabelCol()
+        self._slots = [f"_slot_{at}" for at in range(len(training.rows.first()[features]))]
+        # Classes cannot be averaged, so a cell holds only one.
+        self._keys = [*self._slots, label] if isinstance(trees, GBTClassifier) else self._slots
+
+        vector = vector_to_array(F.col(features))
+        rows = training.rows.select(*[vector[at].alias(name) for at, name in enumerate(self._slots)], label)
+        centres = _bin_centres(rows, self._slots, trees.getMaxBins())
+        self._binned = rows.withColumns({name: _nearest(F.col(name), centres[name]) for name in self._slots})
+
+    def approximate_count(self) -> int:
+        """About how many cells there are."""
+        return self._binned.agg(F.approx_count_distinct(F.xxhash64(*self._keys))).first()[0]
+
+    def condense(self, bootstrap_seeds: Sequence[int] = ()) -> TrainingSet:
+        """One row per cell, with its vector, the number of its rows in ``_weight_0`` and their mean ``_label_0``.
+
+        With seeds, a bootstrap sample of the rows is drawn for each, and the cells get one numbered
+        weight and label per sample.
+        """
+        # A training set's rows keep their places, so a retried task draws the same numbers again.
+        chances = {f"_chance_{sample}": F.rand(seed) for sample, seed in enumerate(bootstrap_seeds)}
+        label = F.col(self._trees.getLabelCol())
+        totals = {}
+        for sample, weight in enumerate([_bootstrap_draws(F.col(name)) for name in chances] or [F.lit(1)]):
+            totals[f"_weight_{sample}"] = F.sum(weight)
+            totals[f"_label_{sample}"] = F.zeroifnull(F.try_divide(F.sum(weight * label), F.sum(weight)))
+        by_cell = self._binned.withColumns(chances).groupBy(self._keys)
+        cells = by_cell.agg(*[total.alias(name) for name, total in totals.items()])
+        return TrainingSet.lay_out(cells, [feature_vector(self._slots).alias(self._trees.getFeaturesCol()), *totals])
+
+    def fit(self) -> Transformer:
+        """Fit the estimator on the cells. A forest's bootstrap samples are still drawn from the rows."""
+        trees = self._trees
+        if isinstance(trees, RandomForestRegressor):
+            singles = split_forest(trees, trees.getNumTrees())
+            cells = self.condense([single.getSeed() for single in singles])
+            weighted = [self._weighted(single, sample).setBootstrap(False) for sample, single in enumerate(singles)]
+            return fit_and_average(weighted, cells, trees.getPredictionCol())
+        model = self.condense().fit(self._weighted(trees, sample=0))
+        # From here on the model meets rows, also when it evaluates itself.
+        return model.copy({model.labelCol: trees.getLabelCol(), model.weightCol: ""})
+
+    def _weighted(self, trees: Estimator, sample: int) -> Estimator:
+        """The learner, reading one sample's weights and labels. Its smallest leaf is still counted in rows."""
+        smallest_leaf = (trees.getMinInstancesPerNode() - 0.5) / self._row_count
+        return trees.copy().setParams(
+            labelCol=f"_label_{sample}",
+            weightCol=f"_weight_{sample}",
+            minInstancesPerNode=1,
+            minWeightFractionPerNode=max(trees.getMinWeightFractionPerNode(), smallest_leaf),
+        )
+
+
+def _bin_centres(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Each column's distinct values if they are few, otherwise the middles of its equal-frequency bins."""
     levels = evenly_spaced_levels(RESOLUTION)
     sketches = rows.agg(*[F.percentile_approx(name, levels, RESOLUTION).alias(name) for name in columns]).first()
@@ -81,8 +117,18 @@ def _centres(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, li
     return {name: pick(sketches[name]) for name in columns}
 
 
+def _step_function(value: Column, upper_bounds: Sequence[float], results: Sequence[float]) -> Column:
+    """The result that belongs to the first bound that the value does not exceed, or the last result."""
+    result = F.when(value.isNull(), None)
+    for bound, below in zip(upper_bounds, results):
+        result = result.when(value <= bound, below)
+    return result.otherwise(results[-1])
+
+
 def _nearest(value: Column, centres: Sequence[float]) -> Column:
-    nearest = F.when(value.isNull(), None)
-    for lower, upper in pairwise(centres):
-        nearest = nearest.when(value <= (lower + upper) / 2, lower)
-    return nearest.otherwise(centres[-1])
+    return _step_function(value, [(lower + upper) / 2 for lower, upper in pairwise(centres)], centres)
+
+
+def _bootstrap_draws(chance: Column) -> Column:
+    """From a uniform random number, how often a row enters a bootstrap sample: Poisson with mean 1, as in MLlib."""
+    return _step_function(chance, _POISSON_CDF, range(len(_POISSON_CDF) + 1))

@@ -2,130 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabwright.learning.cells import condense
-from tabwright.learning.concurrency import concurrently
+from tabwright.learning.cells import Cells, learns_from_cells
+from tabwright.learning.groves import fit_and_average, split_forest
 from tabwright.learning.training_set import TrainingSet, partitions_for
 
 # Every learner gets a seed: PySpark's default is a string hash, which differs from run to run.
 SEED = 42
-
 # Every boosting task is sent all the trees since the last checkpoint, so checkpoints are kept close together.
 TREES_PER_CHECKPOINT = 3
 
 CONDENSE_SETTING = "spark.tabwright.condenseFromRows"
-DEFAULT_CONDENSE_FROM_ROWS = 100_000_000
+DEFAULT_CONDENSE_FROM_ROWS = 1_000_000
+FEWEST_ROWS_PER_CELL = 3
 
 DEEP_TREE = 10
 MOST_GROVES = 4
 MOST_GROVE_TASKS = 32
-# A partition draws its random numbers from the seed plus its own number, so seeds are kept far apart.
-_SEED_STEP = 2**32
 
 
 def fit_model(estimator: Estimator, training: TrainingSet) -> Transformer:
     """Fit an estimator to a training set, in the way that suits the set's size.
 
-    From ``spark.tabwright.condenseFromRows`` rows on, boosted trees and regression forests are
-    fitted on weighted cells; see ``learning.cells``. On little data, a deep regression forest spends
-    most of its time shipping its half-grown trees from a single thread, so it is grown in a few
-    groves side by side. Anything else goes to MLlib as it is.
+    From ``spark.tabwright.condenseFromRows`` rows on, trees are fitted on ``Cells`` if those are
+    much fewer than the rows. On little data, a deep regression forest spends most of its time
+    shipping its half-grown trees from a single thread, so it is grown in a few groves side by side.
+    Anything else goes to MLlib as it is.
     """
     condense_from = int(training.rows.sparkSession.conf.get(CONDENSE_SETTING, str(DEFAULT_CONDENSE_FROM_ROWS)))
-    is_weighted = estimator.hasParam("weightCol") and estimator.isDefined("weightCol")
-    on_cells = training.size >= max(condense_from, 1) and not is_weighted
-
-    if isinstance(estimator, RandomForestRegressor) and estimator.getNumTrees() > 1:
-        if on_cells and estimator.getBootstrap() and estimator.getSubsamplingRate() == 1:
-            return _fit_forest_on_cells(estimator, training)
+    if training.size >= max(condense_from, 1) and learns_from_cells(estimator):
+        cells = Cells(estimator, training)
+        if cells.approximate_count() * FEWEST_ROWS_PER_CELL <= training.size:
+            return cells.fit()
+    if isinstance(estimator, RandomForestRegressor) and estimator.getMaxDepth() >= DEEP_TREE:
         groves = min(MOST_GROVES, estimator.getNumTrees(), MOST_GROVE_TASKS // partitions_for(training.size))
-        if estimator.getMaxDepth() >= DEEP_TREE and groves > 1:
-            return _fit_and_average(_split_forest(estimator, groves), training, estimator.getPredictionCol())
-    if on_cells and _boosts_on_cells(estimator):
-        return _fit_boosted_on_cells(estimator, training)
+        if groves > 1:
+            return fit_and_average(split_forest(estimator, groves), training, estimator.getPredictionCol())
     return training.fit(estimator)
 
 
-def _split_forest(forest: RandomForestRegressor, count: int) -> list[RandomForestRegressor]:
-    """Smaller forests that together are the given one. Its trees do not depend on each other."""
-    # "auto" would stop sampling features for a grove of one tree.
-    strategy = forest.getFeatureSubsetStrategy().replace("auto", "onethird")
-    return [
-        forest.copy().setParams(
-            numTrees=len(range(number, forest.getNumTrees(), count)),
-            featureSubsetStrategy=strategy,
-            seed=forest.getSeed() + number * _SEED_STEP,
-            predictionCol=f"_{forest.getPredictionCol()}_{number}",
-        )
-        for number in range(count)
-    ]
-
-
-def _fit_and_average(groves: Sequence[RandomForestRegressor], training: TrainingSet, output: str) -> PipelineModel:
-    sizes = {f"`{grove.getPredictionCol()}`": grove.getNumTrees() for grove in groves}
-    total = " + ".join(f"{trees} * {part}" for part, trees in sizes.items())
-    parts = ", ".join(sizes)
-    # Rounding must not carry the mean outside the range of the groves' own predictions.
-    mean = f"least(greatest(({total}) / {sum(sizes.values())}, least({parts})), greatest({parts}))"
-    average = SQLTransformer(statement=f"SELECT * EXCEPT ({parts}), {mean} AS `{output}` FROM __THIS__")
-    return PipelineModel([*concurrently(training.rows.sparkSession, training.fit, groves), average])
-
-
-def _wired_to_cells(trees: Estimator, sample: int, rows: int) -> Estimator:
-    """A tree learner that reads one sample's cell weights. Its smallest leaf is still counted in rows."""
-    smallest_leaf = max(trees.getMinWeightFractionPerNode(), (trees.getMinInstancesPerNode() - 0.5) / rows)
-    return trees.copy().setParams(
-        labelCol=f"_label_{sample}",
-        weightCol=f"_weight_{sample}",
-        minInstancesPerNode=1,
-        minWeightFractionPerNode=smallest_leaf,
-    )
-
-
-def _fit_forest_on_cells(forest: RandomForestRegressor, training: TrainingSet) -> PipelineModel:
-    """Each tree's bootstrap sample is drawn from the rows, not from the cells, all in the one aggregation."""
-    trees = _split_forest(forest, forest.getNumTrees())
-    seeds = [tree.getSeed() for tree in trees]
-    cells = condense(
-        training, forest.getFeaturesCol(), forest.getLabelCol(), forest.getMaxBins(), bootstrap_seeds=seeds
-    )
-    wired = [_wired_to_cells(tree, sample, training.size).setBootstrap(False) for sample, tree in enumerate(trees)]
-    return _fit_and_average(wired, cells, forest.getPredictionCol())
-
-
-def _boosts_on_cells(estimator: Estimator) -> bool:
-    """Whether the estimator is a boosted one that learns the same from cells as from rows."""
-    squared = isinstance(estimator, GBTRegressor) and estimator.getLossType() == "squared"
-    if not (squared or isinstance(estimator, GBTClassifier)):
-        return False
-    return estimator.getSubsamplingRate() == 1 and not estimator.isDefined("validationIndicatorCol")
-
-
-def _fit_boosted_on_cells(boosted: Estimator, training: TrainingSet) -> Transformer:
-    features, label = boosted.getFeaturesCol(), boosted.getLabelCol()
-    cells = condense(training, features, label, boosted.getMaxBins(), keep_label=isinstance(boosted, GBTClassifier))
-    model = cells.fit(_wired_to_cells(boosted, 0, training.size))
-    # From here on the model meets rows, also when it evaluates itself.
-    return model.copy({model.labelCol: label, model.weightCol: ""})
-
-
-def forest_importances(model: Transformer) -> list[float]:
-    """Each feature's share of a forest's reduction of impurity; equal shares if no tree has a split."""
-    stages = model.stages if isinstance(model, PipelineModel) else [model]
-    groves = [stage for stage in stages if not isinstance(stage, SQLTransformer)]
-    gains = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in groves)
-    return (gains / gains.sum()).tolist() if gains.sum() > 0 else [1 / len(gains)] * len(gains)
-
-
 def binary_label(column: str, name: str) -> Column:
     """A 0/1 column declared to have two classes, which holds even where only one occurs and saves MLlib a pass."""
     return F.col(column).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})

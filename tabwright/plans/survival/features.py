@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.names import honorific, translate_values
 from tabwright.functions.rules import band, category_cross, presence_flag, whole_sum
-from tabwright.operators.encoding import FeatureEncoder, SlotIndexer, vocabularies
+from tabwright.operators.encoding import FeatureEncoder, SlotIndexer, category_frequencies, vocabularies
 from tabwright.operators.group_means import fill_with_mean
 from tabwright.operators.profiling import rates_by_category
 from tabwright.operators.records import both_sides, with_finite_numbers
@@ -115,17 +115,13 @@ def vector_slot_indexing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dropped_passenger_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The passengers that scoring would leave out, with every missing or unseen value that is to blame."""
     train, score = map(with_passenger_features, read_passengers(spark, sf_dir))
-    encoder = FeatureEncoder.fit(train, CATEGORIES, NUMBERS)
-
-    def finding(name: str) -> Column:
-        value = F.col(name).cast("string")
-        reason = F.when(value.isNull(), "missing" if name in NEVER_FILLED else None)
-        if name in CATEGORIES:
-            reason = reason.when(~encoder.is_known(name), "unseen")
-        return F.struct(F.lit(name).alias("feature"), reason.alias("reason"), value.alias("value"))
-
-    findings = F.array(*map(finding, dict.fromkeys([*NEVER_FILLED, *CATEGORIES])))
-    return score.select("passenger_id", F.inline(findings)).where(F.col("reason").isNotNull())
+    seen = Lookup(category_frequencies(train, CATEGORIES), ["feature", "value"])
+    values = category_values(score, list(dict.fromkeys([*CATEGORIES, *NEVER_FILLED])), keep=["passenger_id"])
+    feature, is_null = F.col("feature"), F.col("value").isNull()
+    missing = is_null & feature.isin(*NEVER_FILLED)
+    unseen = ~is_null & feature.isin(*CATEGORIES) & F.col("frequency").isNull()
+    reason = F.when(missing, "missing").otherwise("unseen").alias("reason")
+    return seen.attach(values).where(missing | unseen).select("passenger_id", "feature", reason, "value")
 
 
 def survival_rates_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:

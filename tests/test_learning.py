@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -10,12 +11,13 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tabwright.learning.calibration import fit_logistic_curves
-from tabwright.learning.cells import condense
+from tabwright.learning import calibration
+from tabwright.learning.cells import Cells, learns_from_cells
 from tabwright.learning.concurrency import concurrently
 from tabwright.learning.ensembles import transform_with_first_trees
-from tabwright.learning.fitting import CONDENSE_SETTING, fit_model, forest_importances, positive_probability
+from tabwright.learning.fitting import CONDENSE_SETTING, fit_model, positive_probability
 from tabwright.learning.grouped_ridge import GroupedRidge
+from tabwright.learning.groves import forest_importances
 from tabwright.learning.imputation import ModelImputer, fill_in_turns
 from tabwright.learning.training_set import (
     LARGEST_PARTITION_ROWS,
@@ -113,25 +115,33 @@ class TestFittingOnCells:
 
     @staticmethod
     def on_cells(estimator, training):
-        with session_settings(training.rows.sparkSession, {CONDENSE_SETTING: "1"}):
-            return fit_model(estimator, training)
+        return Cells(estimator, training).fit()
 
     @staticmethod
     def outputs(model, training, column="prediction"):
         return np.array(tuples(model.transform(training.rows).select(column))).ravel()
 
     def test_cells_hold_all_the_rows(self, points, training):
-        cells = pandas_of(condense(training, "features", "y", bins=4).rows.drop("features"))
+        cells = pandas_of(Cells(GBTRegressor(labelCol="y", maxBins=4), training).condense().rows.drop("features"))
         assert len(cells) == 16
         assert cells._weight_0.sum() == 600
         assert cells._weight_0 @ cells._label_0 == pytest.approx(pandas_of(points).y.sum())
 
     def test_bootstrap_samples_are_drawn_from_the_rows(self, training):
-        cell = condense(training, "features", "y", bins=1, bootstrap_seeds=range(0, 3000, 100)).rows.first()
-        sizes = np.array([cell[f"_weight_{sample}"] for sample in range(30)])
+        cells = Cells(RandomForestRegressor(labelCol="y", maxBins=2), training).condense(range(0, 3000, 100))
+        sizes = pandas_of(cells.rows.select([f"_weight_{sample}" for sample in range(30)])).sum().to_numpy()
         assert sizes.mean() == pytest.approx(600, abs=15)
         assert sizes.std() == pytest.approx(600**0.5, rel=0.4)
 
+    def test_cells_are_used_only_where_they_are_right_and_pay(self, spark, coarse, training):
+        forest = RandomForestRegressor(labelCol="y", numTrees=2)
+        with session_settings(spark, {CONDENSE_SETTING: "600"}):
+            assert isinstance(fit_model(forest, coarse), PipelineModel)
+            assert not isinstance(fit_model(forest, training), PipelineModel)
+        assert not isinstance(fit_model(forest, coarse), PipelineModel)
+        unsuited = [GBTRegressor(lossType="absolute"), GBTClassifier(subsamplingRate=0.5), GBTRegressor(weightCol="a")]
+        assert not any(map(learns_from_cells, [*unsuited, LinearRegression()]))
+
     def test_boosted_regression_learns_the_same(self, coarse):
         boosted = GBTRegressor(labelCol="y", maxIter=4, maxDepth=2, minInstancesPerNode=30)
         from_cells, from_rows = self.on_cells(boosted, coarse), fit_model(boosted, coarse)
@@ -242,19 +252,22 @@ def test_grouped_ridge_equals_a_direct_solution(spark):
         assert (scored.own_model.to_numpy()[members] == has_own).all()
 
 
-def test_calibration_reaches_the_minimum_in_every_group(spark):
+@pytest.mark.parametrize("bins", [calibration.HISTOGRAM_BINS, 2], ids=["close start", "poor start"])
+def test_calibration_reaches_the_minimum_in_every_group(spark, monkeypatch, bins):
+    monkeypatch.setattr(calibration, "HISTOGRAM_BINS", bins)
     rng = np.random.default_rng(9)
     scores = rng.random(20_000)
     groups = {
         "ordinary": (scores, rng.random(len(scores)) < scores**2),
         "separable": (scores, scores > 0.9),
+        "misleading": (np.r_[0.499 + scores / 500, 0.0, 1.0], np.r_[scores > 0.5, True, False]),
         "constant": (np.full(500, 0.4), np.arange(500) < 100),
         "one class": (scores[:3000], np.ones(3000, bool)),
         "single": (np.zeros(1), np.zeros(1, bool)),
     }
     entries = [(name, score, int(label)) for name, data in groups.items() for score, label in zip(*data)]
     rows = small_table(spark, entries, "g string, score double, label int")
-    curves = records(fit_logistic_curves(rows, ["g"], "label", "score"))
+    curves = records(calibration.fit_logistic_curves(rows, ["g"], "label", "score"))
     assert sorted(curve["g"] for curve in curves) == sorted(groups)
     for curve in curves:
         x, y = groups[curve["g"]]
