@@ -215,7 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     reports = catalog.reports()
     listing = "\n".join(f"{name}\n    {catalog.purpose(function)}" for name, function in reports.items())
-    parser = argparse.ArgumentParser("tabwright", description="Paths that do not end in _CSV are Parquet.")
+    parser = argparse.ArgumentParser("tabwright", description="Tables are Parquet unless a command speaks of CSV.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         subparser = commands.add_parser(
@@ -234,4 +234,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
-    command(SparkSession.getActiveSession() or build_session(), **options)
+    try:
+        command(SparkSession.getActiveSession() or build_session(), **options)
+    except FileExistsError as taken:
+        raise SystemExit(f"tabwright: {taken}") from None

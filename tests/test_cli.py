@@ -46,6 +46,8 @@ def test_raw_files_are_ingested_and_given_calendar_features(spark, folder):
     run("add-calendar", folder / "typed/load=0/outcome=accepted", folder / "dated")
     dated = spark.read.parquet(str(folder / "dated"))
     assert tuples(dated.select("station_id", "hour", "weekday_name")) == [(4, 3, "Sunday")]
+    with pytest.raises(SystemExit, match="will not be overwritten"):
+        run("ingest", "rentals", folder / "in.csv", folder / "typed")
 
 
 def test_a_survival_model_is_fitted_and_used_by_separate_commands(spark, small, folder):
