@@ -22,9 +22,10 @@ def size_parameter(estimator: Estimator) -> str | None:
 
 def transform_with_first_trees(model: Transformer, rows: DataFrame, trees: int) -> DataFrame:
     """What ``model.transform`` would give if the classifier had only its first ``trees`` trees."""
-    vote = _boosted_votes if isinstance(model, GBTClassificationModel) else _forest_votes
-    scored, votes, chances = vote(model, model.transform(rows), trees)
-    counted = scored.withColumn("_votes", votes)
+    recount = _boosted_votes if isinstance(model, GBTClassificationModel) else _forest_votes
+    scored, votes, chances = recount(model, model.transform(rows), trees)
+    # Taking trees out leaves rounding noise, which must not decide what would be an exact tie.
+    counted = scored.withColumn("_votes", F.transform(votes, lambda vote: F.rint(vote * 1e12) / 1e12))
     return counted.select(
         *rows.columns,
         array_to_vector(F.col("_votes")).alias(model.getRawPredictionCol()),

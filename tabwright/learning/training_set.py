@@ -17,10 +17,11 @@ from tabwright.sources.storage import materialize
 
 FOLD = "fold"
 
-FEWEST_PARTITIONS = 2
-SMALLEST_PARTITION_ROWS = 20_000
+# A task's fixed cost equals that of about this many rows.
+ROWS_WORTH_A_TASK = 20_000
 LARGEST_PARTITION_ROWS = 2_000_000
 MOST_CONCURRENT_FITS = 12
+QUEUED_TASKS_PER_CORE = 6
 
 
 def feature_vector(columns: Sequence[str]) -> Column:
@@ -40,8 +41,9 @@ def partitions_for(size: int, side_by_side: int = 1) -> int:
     Every pass pays once per partition, for its task and its histograms, and once per row. Growing
     with the square root of the size balances the two, until partitions reach their largest size.
     """
-    balanced = math.sqrt(size / (SMALLEST_PARTITION_ROWS * side_by_side))
-    return max(FEWEST_PARTITIONS, math.ceil(balanced), math.ceil(size / LARGEST_PARTITION_ROWS))
+    balanced = math.ceil(math.sqrt(size / (ROWS_WORTH_A_TASK * side_by_side)))
+    fewest = 1 if size < 2 * ROWS_WORTH_A_TASK else 2
+    return max(fewest, balanced, math.ceil(size / LARGEST_PARTITION_ROWS))
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ class TrainingSet:
             .select(*columns, FOLD)
         )
         # Every fit caches its own copy of the rows, so few run at once when the rows fill the cluster.
-        slots = 6 * rows.sparkSession.sparkContext.defaultParallelism // partitions
+        slots = QUEUED_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism // partitions
         return cls(materialize(laid_out), size, folds, threading.Semaphore(min(max(slots, 2), MOST_CONCURRENT_FITS)))
 
     def fold(self, number: int) -> DataFrame:

@@ -49,19 +49,23 @@ def training(points):
     return laid_out(points, folds=3)
 
 
-def test_the_layout_depends_on_the_rows_alone(points, training):
-    shuffled = laid_out(points.repartition(7, "b"), folds=3)
-    assert tuples(shuffled.rows.drop("features")) == tuples(training.rows.drop("features"))
+def test_the_layout_depends_on_the_rows_alone(spark):
+    rows = spark.range(50_000).select(F.sin("id").alias("a"), (F.col("id") % 7).alias("b"))
+    first, second = (
+        laid_out(stored, folds=3).rows.select("a", "b", "fold", F.spark_partition_id().alias("partition"))
+        for stored in (rows, rows.repartition(5, "b"))
+    )
+    assert tuples(first) == tuples(second)
 
 
-def test_a_flood_of_copies_stays_whole_and_is_spread(points):
-    flooded = points.union(points.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(900)))).drop("copy"))
+def test_a_flood_of_copies_stays_whole_and_is_spread(spark):
+    flooded = spark.range(150_000).select(F.least("id", F.lit(59_900)).alias("a"), F.lit(0).alias("b"))
     training = laid_out(flooded, folds=3)
     rows = pandas_of(training.rows.select("a", "fold", F.spark_partition_id().alias("partition")))
-    assert training.size == len(rows) == 1500
-    assert rows.a.value_counts().max() == 901
-    assert rows.fold.value_counts().between(450, 550).all()
-    assert rows.partition.value_counts().max() < 900
+    assert training.size == len(rows) == 150_000
+    assert rows.a.value_counts().max() == 90_100
+    assert rows.fold.value_counts().between(45_000, 55_000).all()
+    assert rows.partition.value_counts().max() < 90_000
 
 
 def test_partitions_stay_bounded_as_the_data_grows():
