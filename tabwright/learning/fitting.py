@@ -29,17 +29,21 @@ MOST_GROVE_TASKS = 32
 def fit_model(estimator: Estimator, training: TrainingSet) -> Transformer:
     """Fit an estimator to a training set, in the way that suits the set's size.
 
-    From ``spark.tabwright.condenseFromRows`` rows on, trees are fitted on ``Cells`` if those are
-    much fewer than the rows. On little data, a deep regression forest spends most of its time
-    shipping its half-grown trees from a single thread, so it is grown in a few groves side by side.
-    Anything else goes to MLlib as it is.
+    From ``spark.tabwright.condenseFromRows`` rows on, boosted trees and deep regression forests are
+    fitted on ``Cells`` if those are much fewer than the rows. On little data, a deep regression
+    forest spends most of its time shipping its half-grown trees from a single thread, so it is grown
+    in a few groves side by side. Anything else goes to MLlib as it is.
     """
+    is_forest = isinstance(estimator, RandomForestRegressor)
+    if is_forest and estimator.getMaxDepth() < DEEP_TREE:
+        # It is done in hardly more passes than condensing would take.
+        return training.fit(estimator)
     condense_from = int(training.rows.sparkSession.conf.get(CONDENSE_SETTING, str(DEFAULT_CONDENSE_FROM_ROWS)))
     if training.size >= max(condense_from, 1) and learns_from_cells(estimator):
         cells = Cells(estimator, training)
         if cells.approximate_count() * FEWEST_ROWS_PER_CELL <= training.size:
             return cells.fit()
-    if isinstance(estimator, RandomForestRegressor) and estimator.getMaxDepth() >= DEEP_TREE:
+    if is_forest:
         groves = min(MOST_GROVES, estimator.getNumTrees(), MOST_GROVE_TASKS // partitions_for(training.size))
         if groves > 1:
             return fit_and_average(split_forest(estimator, groves), training, estimator.getPredictionCol())

@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabwright.learning.fitting import CONDENSE_SETTING
+from tabwright.operators.records import union_all
 from tabwright.plans.csv_jobs import CHOICE_FILE
 from tabwright.plans.demand import evaluation
 from tabwright.plans.demand.city_models import city_demand_models
@@ -14,6 +16,7 @@ from tabwright.plans.demand.forecast import demand_forecast, run_demand_job
 from tabwright.plans.demand.model import DemandModel
 from tabwright.plans.demand.records import CONDITIONS, COUNTS
 from tabwright.plans.demand.sql import DEMAND_FEATURE_VECTORS_SQL
+from tabwright.session import session_settings
 from tabwright.sources.tables import read_table
 from tests.helpers import QUICK_DEMAND, assert_same_rows, pandas_of, plan_of, root_mean_square, sql_pandas, tuples
 from tests.table_variants import write_changed
@@ -95,6 +98,17 @@ def test_a_stored_model_answers_hostile_requests_as_before(spark, hostile, folde
     assert "hashpartitioning" not in plan_of(before)
 
 
+def test_a_model_fitted_on_cells_is_stored_and_loaded_like_any_other(spark, small, folder):
+    fitted, held_out = evaluation.split_by_day(read_table(spark, small, "rental_train"))
+    settings = {**QUICK_DEMAND, "forest": {"numTrees": 6, "maxDepth": 10}}
+    with session_settings(spark, {CONDENSE_SETTING: "1"}):
+        DemandModel.fit(union_all([fitted] * 4), settings).save(spark, str(folder / "model"))
+    model = DemandModel.load(spark, str(folder / "model"))
+    assert [grove.getNumTrees for grove in model.members["forest", "casual"].stages[:-1]] == [1] * 6
+    scored = pandas_of(model.predict(held_out).select("forecast", "count_log"))
+    assert root_mean_square(np.log1p(scored.forecast) - scored.count_log) < 0.8 * scored.count_log.std()
+
+
 @pytest.mark.parametrize("query", [evaluation.demand_forest_holdout, evaluation.demand_boosted_holdout])
 def test_each_family_beats_the_mean_on_held_out_days(spark, small, query):
     early, late = early_and_late(small)

@@ -137,12 +137,13 @@ class TestFittingOnCells:
         assert sizes.mean() == pytest.approx(600, abs=15)
         assert sizes.std() == pytest.approx(600**0.5, rel=0.4)
 
-    def test_cells_are_used_only_where_they_are_right_and_pay(self, spark, coarse, training):
-        forest = RandomForestRegressor(labelCol="y", numTrees=2)
+    def test_cells_are_used_only_where_they_are_right_and_pay(self, spark, monkeypatch, coarse, training):
+        monkeypatch.setattr(Cells, "fit", lambda _: "from cells")
+        deep, shallow = (RandomForestRegressor(labelCol="y", numTrees=2, maxDepth=depth) for depth in (10, 5))
         with session_settings(spark, {CONDENSE_SETTING: "600"}):
-            assert isinstance(fit_model(forest, coarse), PipelineModel)
-            assert not isinstance(fit_model(forest, training), PipelineModel)
-        assert not isinstance(fit_model(forest, coarse), PipelineModel)
+            assert fit_model(deep, coarse) == fit_model(GBTClassifier(), coarse) == "from cells"
+            assert "from cells" not in (fit_model(deep, training), fit_model(shallow, coarse))
+        assert fit_model(deep, coarse) != "from cells"
         unsuited = [GBTRegressor(lossType="absolute"), GBTClassifier(subsamplingRate=0.5), GBTRegressor(weightCol="a")]
         assert not any(map(learns_from_cells, [*unsuited, LinearRegression()]))
 
