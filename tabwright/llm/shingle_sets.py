@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabwright.llm.shuffles import settle
-from tabwright.llm.words import Words, chunks, tally, text_or_empty
+from tabwright.llm.words import Words, chunks, string_hashes, tally, text_or_empty
 
 BLOCK_BYTES = 8 * 1024 * 1024
 # What a document weighs in a block besides its text.
@@ -116,7 +116,7 @@ class _Census:
         for texts in block["text"].chunks:
             for chunk in chunks(texts):
                 words = Words.of(pc.ascii_lower(texts[chunk]))
-                windows = words.window_hashes(words.hashes(), self.width)
+                windows = words.window_hashes(string_hashes(words.vocabulary)[words.codes], self.width)
                 for own in np.split(windows, np.cumsum(words.counts))[:-1]:
                     ordered = np.sort(own[: max(len(own) - self.width + 1, 1)])
                     sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -37,13 +38,29 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     return map(slice, [0, *starts], [*starts, len(texts)])
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], data_type: str, text: Column | str = "text") -> Column:
-    """A column that ``compute`` derives from whole texts, a chunk at a time. Null is passed as the empty text."""
+def per_text(
+    compute: Callable[..., pa.Array], data_type: DataType | str, text: Column | str = "text", *others: Column | str
+) -> Column:
+    """A column that ``compute`` derives from whole texts and any other columns, a chunk of rows at a time.
+
+    A null text is passed as the empty one.
+    """
+
+    def over_chunks(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(*(column[chunk] for column in columns)) for chunk in chunks(columns[0])])
+
+    return F.arrow_udf(over_chunks, data_type)(text_or_empty(text), *others)
 
-    def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
 
-    return F.arrow_udf(over_chunks, data_type)(text_or_empty(text))
+def as_lists(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    """Cut values into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """For every string a 64-bit hash, the same on every machine."""
+    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -87,11 +104,6 @@ class Words:
         owners = pc.list_parent_indices(pieces).to_numpy()[real]
         return cls(encoded.dictionary, codes[real], owners, np.bincount(owners, minlength=len(pieces)))
 
-    def hashes(self) -> np.ndarray:
-        """For every word a 64-bit hash, the same on every machine."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
-
     def each(self, per_entry: pa.Array) -> np.ndarray:
         """For every word, a value that was computed for the vocabulary."""
         return per_entry.to_numpy(zero_copy_only=False)[self.codes]
