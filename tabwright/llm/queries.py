@@ -6,14 +6,19 @@ The tables are ``documents`` (doc_id, text, source), ``benchmark`` (item_id, tex
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.decontamination import BenchmarkJoin
 from tabwright.llm.jaccard_join import JaccardJoin
+from tabwright.llm.labelled import in_fold
 from tabwright.llm.mixing import FairMix, cyclic_weights
+from tabwright.llm.quality_classifier import QualityClassifier
+from tabwright.llm.quality_rules import BASE_POLICY, RuleLedger
+from tabwright.llm.secret_scan import SecretScan
 from tabwright.llm.sharding import shard_of, with_shards
 from tabwright.llm.token_counts import LengthHistogram
+from tabwright.llm.toxicity import ToxicityModel
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 24
@@ -58,3 +63,34 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """The documents and tokens at and beyond each encoded length, and what a context of that length would keep."""
     return LengthHistogram.of(corpus_table(spark, sf_dir), vocabulary).table
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds credentials, found by their shapes or by their randomness."""
+    return SecretScan(corpus_table(spark, sf_dir)).report()
+
+
+def quality_rule_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's measurements and failed rules, and the verdicts of the base and the current policy."""
+    verdicts = RuleLedger.of(corpus_table(spark, sf_dir)).verdicts().withColumn("base_failed", ~BASE_POLICY.keeps())
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*dict.fromkeys([*first, *verdicts.columns]))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score, from a classifier that never saw the labels of a third of the documents."""
+    return _scores(spark, sf_dir, QualityClassifier, held_out=in_fold(1, folds=3))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that never saw the labels of a fifth of the documents."""
+    return _scores(spark, sf_dir, ToxicityModel, held_out=in_fold(0, folds=5))
+
+
+def _scores(
+    spark: SparkSession, folder: str, kind: type[QualityClassifier | ToxicityModel], held_out: Column
+) -> DataFrame:
+    docs = corpus_table(spark, folder)
+    model = kind.fit(docs, corpus_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
