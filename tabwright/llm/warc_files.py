@@ -108,7 +108,8 @@ def _rejoined(pieces: Iterator[bytes]) -> Iterator[bytes]:
         return len(waiting) >= count
 
     while has(1):
-        _, end = block_bounds(waiting[0]) or (0, 0)
+        # A block that opens with a record was split off together with the end of its header.
+        _, end = block_bounds(waiting[0]) or block_bounds(waiting[0] + GAP) or (0, 0)
         count, size = 1, len(waiting[0])
         while size < end <= LARGEST_RECORD_BYTES and has(count + 1):
             count, size = count + 1, size + len(GAP) + len(waiting[count])
