@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the ASCII space and the characters from tab to carriage return.
+WORD = r"\S+"
 
 # Work arrays are some twenty times the size of their text, so a task takes its texts in small chunks.
 CHUNK_BYTES = 2 * 1024 * 1024
