@@ -86,8 +86,8 @@ class JaccardJoin:
         """
         postings = self._postings(self._sets.withColumn("component", F.col("set_id")), self.boundary, ["component"])
         links = self._verified(self._candidates(postings, settle(_open_blocks(postings, F.col("set_id")))))
-        ends = ["left_id", "right_id"]
-        return links.select(F.least(*ends).alias(ends[0]), F.greatest(*ends).alias(ends[1]), "intersection", "union")
+        ends = [F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id")]
+        return links.select(*ends, "intersection", "union")
 
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles``, and the smallest id that links lead to as ``component_id``.
@@ -210,7 +210,10 @@ class JaccardJoin:
         )
         once = ~F.col("outside") | (F.col("own.set_id") < F.col("other.set_id"))
         wanted = once & (F.col("own.probes") | F.col("other.probes")) & self._may_link("own", "other")
-        met = _meetings(outsiders.join(everyone, ["signature", "row", "column"]).where(wanted), "own", "other")
+        pairs = outsiders.join(everyone, ["signature", "row", "column"]).where(wanted)
+        # Which set of a pair is the outsider differs from block to block, but its matches must add up.
+        ends = [F.struct(f"{side}.set_id", f"{side}.component") for side in ("own", "other")]
+        met = _meetings(pairs.withColumns({"higher": F.greatest(*ends), "lower": F.least(*ends)}), "higher", "lower")
         return met.where(F.col("matches") >= SUBSET_SIZE).drop("matches")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
