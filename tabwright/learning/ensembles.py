@@ -1,54 +1,30 @@
-"""Predictions of the smaller ensembles that a fitted tree classifier contains.
+"""Predictions of the shorter models that a boosted classifier contains.
 
-The first trees of a boosted model are exactly the model of that many iterations, and the first
-trees of a random forest are a random forest of that size. One fit therefore serves every size.
+The first trees of a boosted model are exactly the model of that many iterations, so one fit serves every length.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SIZE_PARAMETERS = {RandomForestClassifier: "numTrees", GBTClassifier: "maxIter"}
 
+def transform_with_first_trees(model: GBTClassificationModel, rows: DataFrame, trees: int) -> DataFrame:
+    """What ``model.transform`` would give if the classifier had only its first ``trees`` trees.
 
-def size_parameter(estimator: Estimator) -> str | None:
-    """The parameter that sets the number of trees, if ``transform_with_first_trees`` can vary it."""
-    return _SIZE_PARAMETERS.get(type(estimator))
-
-
-def transform_with_first_trees(model: Transformer, rows: DataFrame, trees: int) -> DataFrame:
-    """What ``model.transform`` would give if the classifier had only its first ``trees`` trees."""
-    recount = _boosted_votes if isinstance(model, GBTClassificationModel) else _forest_votes
-    scored, votes, chances = recount(model, model.transform(rows), trees)
-    # Taking trees out leaves rounding noise, which must not decide what would be an exact tie.
-    counted = scored.withColumn("_votes", F.transform(votes, lambda vote: F.rint(vote * 1e12) / 1e12))
-    return counted.select(
-        *rows.columns,
-        array_to_vector(F.col("_votes")).alias(model.getRawPredictionCol()),
-        array_to_vector(chances).alias(model.getProbabilityCol()),
-        (F.array_position("_votes", F.array_max("_votes")) - 1.0).alias(model.getPredictionCol()),
-    )
-
-
-def _forest_votes(forest: Transformer, scored: DataFrame, trees: int) -> tuple[DataFrame, Column, Column]:
-    """A forest's votes are the sum of its trees' class shares, so those of the later trees are taken out."""
-    votes = vector_to_array(F.col(forest.getRawPredictionCol()))
-    for number, tree in enumerate(forest.trees[trees:]):
-        tree.setFeaturesCol(forest.getFeaturesCol()).setRawPredictionCol("").setPredictionCol("")
-        scored = tree.setProbabilityCol(f"_tree_{number}").transform(scored)
-        votes = F.zip_with(votes, vector_to_array(F.col(f"_tree_{number}")), lambda total, share: total - share)
-    return scored, votes, F.transform("_votes", lambda total: total / trees)
-
-
-def _boosted_votes(model: Transformer, scored: DataFrame, trees: int) -> tuple[DataFrame, Column, Column]:
-    """A boosted margin is the weighted sum of its trees' values, so those of the later trees are taken out."""
-    margin = vector_to_array(F.col(model.getRawPredictionCol()))[1]
+    The margin is the weighted sum of the trees' values, so those of the later trees are taken out.
+    """
+    scored, margin = model.transform(rows), vector_to_array(F.col(model.getRawPredictionCol()))[1]
     for number, (tree, weight) in enumerate(zip(model.trees[trees:], model.treeWeights[trees:])):
         scored = tree.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"_tree_{number}").transform(scored)
         margin -= weight * F.col(f"_tree_{number}")
     votes = F.array(-F.col("_margin"), F.col("_margin"))
-    return scored.withColumn("_margin", margin), votes, F.transform("_votes", lambda vote: 1 / (1 + F.exp(-2 * vote)))
+    # Taking trees out leaves rounding noise, which must not decide what would be an exact tie.
+    return scored.withColumn("_margin", F.rint(margin * 1e12) / 1e12).select(
+        *rows.columns,
+        array_to_vector(votes).alias(model.getRawPredictionCol()),
+        array_to_vector(F.transform(votes, lambda vote: 1 / (1 + F.exp(-2 * vote)))).alias(model.getProbabilityCol()),
+        (F.col("_margin") > 0).cast("double").alias(model.getPredictionCol()),
+    )

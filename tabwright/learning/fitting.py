@@ -8,45 +8,27 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabwright.learning.cells import Cells, learns_from_cells
 from tabwright.learning.groves import fit_and_average, split_forest
-from tabwright.learning.training_set import TrainingSet, partitions_for
+from tabwright.learning.training_set import TrainingSet
 
 # Every learner gets a seed: PySpark's default is a string hash, which differs from run to run.
 SEED = 42
 # Every boosting task is sent all the trees since the last checkpoint, so checkpoints are kept close together.
 TREES_PER_CHECKPOINT = 3
 
-CONDENSE_SETTING = "spark.tabwright.condenseFromRows"
-DEFAULT_CONDENSE_FROM_ROWS = 1_000_000
-FEWEST_ROWS_PER_CELL = 3
-
 DEEP_TREE = 10
-MOST_GROVES = 4
-MOST_GROVE_TASKS = 32
+GROVES = 4
 
 
 def fit_model(estimator: Estimator, training: TrainingSet) -> Transformer:
-    """Fit an estimator to a training set, in the way that suits the set's size.
+    """Let MLlib fit an estimator to all the rows of a training set, in the same way at every size.
 
-    From ``spark.tabwright.condenseFromRows`` rows on, boosted trees and deep regression forests are
-    fitted on ``Cells`` if those are much fewer than the rows. On little data, a deep regression
-    forest spends most of its time shipping its half-grown trees from a single thread, so it is grown
-    in a few groves side by side. Anything else goes to MLlib as it is.
+    A deep regression forest spends much of its time shipping its half-grown trees from a single
+    thread, so its trees are grown in four groves side by side.
     """
-    is_forest = isinstance(estimator, RandomForestRegressor)
-    if is_forest and estimator.getMaxDepth() < DEEP_TREE:
-        # It is done in hardly more passes than condensing would take.
-        return training.fit(estimator)
-    condense_from = int(training.rows.sparkSession.conf.get(CONDENSE_SETTING, str(DEFAULT_CONDENSE_FROM_ROWS)))
-    if training.size >= max(condense_from, 1) and learns_from_cells(estimator):
-        cells = Cells(estimator, training)
-        if cells.approximate_count() * FEWEST_ROWS_PER_CELL <= training.size:
-            return cells.fit()
-    if is_forest:
-        groves = min(MOST_GROVES, estimator.getNumTrees(), MOST_GROVE_TASKS // partitions_for(training.size))
-        if groves > 1:
-            return fit_and_average(split_forest(estimator, groves), training, estimator.getPredictionCol())
+    is_deep_forest = isinstance(estimator, RandomForestRegressor) and estimator.getMaxDepth() >= DEEP_TREE
+    if is_deep_forest and estimator.getNumTrees() >= GROVES:
+        return fit_and_average(split_forest(estimator, GROVES), training, estimator.getPredictionCol())
     return training.fit(estimator)
 
 

@@ -13,11 +13,12 @@ from statistics import fmean
 from typing import Any
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame
 
 from tabwright.learning.concurrency import concurrently
-from tabwright.learning.ensembles import size_parameter, transform_with_first_trees
+from tabwright.learning.ensembles import transform_with_first_trees
 from tabwright.learning.fitting import fit_model
 from tabwright.learning.training_set import TrainingSet
 from tabwright.operators.records import union_all
@@ -59,12 +60,11 @@ def _require_folds(training: TrainingSet) -> None:
 def grid_search(estimator: Estimator, grid: Grid, evaluator: Evaluator, training: TrainingSet) -> Search:
     """Score every combination of the grid's values on every fold, fitted on the other folds.
 
-    Tree classifiers that differ only in their number of trees share one fit, that of the largest.
+    Boosted classifiers that differ only in their rounds share the longest fit, which contains the others exactly.
     """
     _require_folds(training)
     candidates = [dict(zip(grid, values)) for values in product(*grid.values())]
-    size = size_parameter(estimator)
-    largest = {size: max(grid[size])} if size in grid else {}
+    largest = {"maxIter": max(grid["maxIter"])} if isinstance(estimator, GBTClassifier) and "maxIter" in grid else {}
 
     def fit_and_score(task: tuple[dict[str, Any], int]) -> dict[int, float]:
         """One fold's score for every candidate that the fit serves, by its place in the grid."""
@@ -75,7 +75,7 @@ def grid_search(estimator: Estimator, grid: Grid, evaluator: Evaluator, training
             place: evaluator.copy().evaluate(
                 model.transform(held_out)
                 if candidate == settings
-                else transform_with_first_trees(model, held_out, candidate[size])
+                else transform_with_first_trees(model, held_out, candidate["maxIter"])
             )
             for place, candidate in enumerate(candidates)
             if candidate | largest == settings
