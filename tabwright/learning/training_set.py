@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import feature_array
@@ -19,10 +19,16 @@ FOLD = "fold"
 
 # A task's fixed cost equals that of about this many rows.
 ROWS_WORTH_A_TASK = 20_000
+PARTITION_SETTING = "spark.tabwright.trainingRowsPerTask"
 LARGEST_PARTITION_ROWS = 2_000_000
 MOST_CONCURRENT_FITS = 12
 QUEUED_TASKS_PER_CORE = 6
 
+# Rows are counted in this many buckets of their hash. One far above the mean holds a flood of copies.
+CENSUS_BUCKETS = 16_384
+FLOOD_FACTOR = 8
+SMALLEST_FLOOD = 100
+
 
 def feature_vector(columns: Sequence[str]) -> Column:
     """Pack numeric columns, in order and unscaled, into an MLlib vector."""
@@ -35,7 +41,7 @@ def vector_slots(vector: str, slots: Iterable[int]) -> Column:
     return array_to_vector(F.array(*[values[slot] for slot in slots]))
 
 
-def partitions_for(size: int, side_by_side: int = 1) -> int:
+def partitions_for(size: int, side_by_side: int = 1, largest: int = LARGEST_PARTITION_ROWS) -> int:
     """The number of partitions to train on, when that many fits share the cluster.
 
     Every pass pays once per partition, for its task and its histograms, and once per row. Growing
@@ -43,7 +49,7 @@ def partitions_for(size: int, side_by_side: int = 1) -> int:
     """
     balanced = math.ceil(math.sqrt(size / (ROWS_WORTH_A_TASK * side_by_side)))
     fewest = 1 if size < 2 * ROWS_WORTH_A_TASK else 2
-    return max(fewest, balanced, math.ceil(size / LARGEST_PARTITION_ROWS))
+    return max(fewest, balanced, math.ceil(size / largest))
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,8 @@ class TrainingSet:
 
     A seeded MLlib learner still depends on how its rows are partitioned and ordered. Here both
     follow from the rows' content alone, so the same rows give the same model, however they were
-    stored and whichever executors are lost on the way.
+    stored and whichever executors are lost on the way. Only a flood of identical rows is dealt out
+    by where it was stored, since nothing else tells its copies apart.
     """
 
     rows: DataFrame
@@ -73,22 +80,23 @@ class TrainingSet:
             near: The most telling inputs. Rows alike in them become neighbours, which keeps a deep
                 tree's branches in the processor's cache and makes the folds stratified.
         """
-        distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-        size = distinct.agg(F.sum("_copies")).first()[0] or 0
+        content = F.xxhash64(*rows.columns)
+        bucket = F.pmod(content, F.lit(CENSUS_BUCKETS))
+        size, floods = _census(rows, bucket)
+        largest = int(rows.sparkSession.conf.get(PARTITION_SETTING, str(LARGEST_PARTITION_ROWS)))
         # The folds are fitted side by side, so each needs fewer tasks to keep the cores busy.
-        partitions = partitions_for(size, side_by_side=folds)
-
-        # A row that is repeated very often is cut into bundles that go to different partitions.
-        bundle = max(1, size // (partitions * 100))
-        starts = F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1, F.lit(bundle).cast("bigint"))
-        copies = F.least(F.col("_copies") - F.col("_start"), F.lit(bundle)).cast("int")
-        order = [*dict.fromkeys([*near, *rows.columns]), "_start"]
+        partitions = partitions_for(size, side_by_side=folds, largest=largest)
+
+        # The partition that a row comes from separates the copies of a flood, and is the same on a retry.
+        salt = F.when(bucket.isin(floods), F.spark_partition_id()).otherwise(0)
+        placed = rows.withColumn("_partition", ((F.pmod(content, F.lit(partitions)) + salt) % partitions).cast("int"))
+        order = list(dict.fromkeys([*near, *rows.columns]))
+        in_order = Window.partitionBy("_partition").orderBy(*order)
+        turn = F.when(bucket.isin(floods), F.row_number().over(in_order)).otherwise(F.dense_rank().over(in_order))
         laid_out = (
-            distinct.withColumn("_start", F.explode(starts))
-            .repartition(partitions, *order)
-            .sortWithinPartitions(*order)
-            .withColumn(FOLD, (F.monotonically_increasing_id() % folds).cast("int"))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+            placed.repartitionById(partitions, "_partition")
+            .sortWithinPartitions("_partition", *order)
+            .withColumn(FOLD, (turn - 1) % folds if folds > 1 else F.lit(0))
             .select(*columns, FOLD)
         )
         # Every fit caches its own copy of the rows, so few run at once when the rows fill the cluster.
@@ -116,6 +124,13 @@ class TrainingSet:
             return _without_summary(estimator.copy().fit(self.rows), self.rows.sparkSession)
 
 
+def _census(rows: DataFrame, bucket: Column) -> tuple[int, list[int]]:
+    """The number of rows, and the buckets that hold a flood. Each task passes on only its counts per bucket."""
+    buckets, counts = (column.to_numpy() for column in rows.groupBy(bucket).count().toArrow().columns)
+    size = int(counts.sum())
+    return size, buckets[counts > SMALLEST_FLOOD + FLOOD_FACTOR * size / CENSUS_BUCKETS].tolist()
+
+
 def _without_summary(model: Model, spark: SparkSession) -> Model:
     """Drop a model's training summary, which would be sent along to every task that scores with it.
 

@@ -1,5 +1,8 @@
 """Training sets, cross-validation, and the models that are fitted per group."""
 
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -10,16 +13,16 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tabwright.learning import calibration
-from tabwright.learning.cells import Cells, learns_from_cells
+from tabwright.learning import calibration, training_set
 from tabwright.learning.concurrency import concurrently
 from tabwright.learning.ensembles import transform_with_first_trees
-from tabwright.learning.fitting import CONDENSE_SETTING, fit_model, positive_probability
+from tabwright.learning.fitting import fit_model
 from tabwright.learning.grouped_ridge import GroupedRidge
 from tabwright.learning.groves import forest_importances
 from tabwright.learning.imputation import ModelImputer, fill_in_turns
 from tabwright.learning.training_set import (
     LARGEST_PARTITION_ROWS,
+    PARTITION_SETTING,
     TrainingSet,
     feature_vector,
     partitions_for,
@@ -27,7 +30,7 @@ from tabwright.learning.training_set import (
 from tabwright.learning.tuning import grid_search, out_of_fold
 from tabwright.session import session_settings
 from tabwright.sources.tables import small_table
-from tests.helpers import pandas_of, records, tuples
+from tests.helpers import pandas_of, plan_of, records, tuples
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,27 @@ def test_a_flood_of_copies_stays_whole_and_is_spread(spark):
     assert rows.partition.value_counts().max() < 90_000
 
 
+def test_the_rows_are_shuffled_and_stored_once(monkeypatch, points):
+    stored = []
+    monkeypatch.setattr(training_set, "materialize", lambda rows: stored.append(plan_of(rows)))
+    laid_out(points, folds=3)
+    (plan,) = stored
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_a_few_copies_of_a_row_share_a_fold(points):
+    rows = pandas_of(laid_out(points.union(points), folds=3).rows.select("a", "fold"))
+    assert (rows.groupby("a").fold.nunique() == 1).all()
+    assert rows.fold.value_counts().tolist() == [400] * 3
+
+
+def test_a_setting_spreads_the_training_over_more_tasks(spark, points):
+    with session_settings(spark, {PARTITION_SETTING: "100"}):
+        sizes = tuples(laid_out(points).rows.groupBy(F.spark_partition_id()).count().select("count"))
+    assert len(sizes) == 6
+    assert max(sizes) < (150,)
+
+
 def test_partitions_stay_bounded_as_the_data_grows():
     assert all(size / partitions_for(size) <= LARGEST_PARTITION_ROWS for size in (1, 10**6, 10**9, 10**12))
 
@@ -110,71 +134,21 @@ def test_a_forest_grown_in_groves_is_the_mean_of_all_its_trees(training):
     assert of_a + of_b == pytest.approx(1)
 
 
-class TestFittingOnCells:
-    @pytest.fixture
-    def coarse(self, points):
-        """Few distinct inputs, so that MLlib's bins and the cells' bins are the same."""
-        return laid_out(points.withColumns({"a": F.round(F.col("a") * 2), "b": F.round("b")}))
-
-    @staticmethod
-    def on_cells(estimator, training):
-        return Cells(estimator, training).fit()
-
-    @staticmethod
-    def outputs(model, training, column="prediction"):
-        return np.array(tuples(model.transform(training.rows).select(column))).ravel()
-
-    def test_cells_hold_all_the_rows(self, points, training):
-        cells = pandas_of(Cells(GBTRegressor(labelCol="y", maxBins=4), training).condense().rows.drop("features"))
-        assert len(cells) == 16
-        assert cells._weight_0.sum() == 600
-        assert cells._weight_0 @ cells._label_0 == pytest.approx(pandas_of(points).y.sum())
-
-    def test_bootstrap_samples_are_drawn_from_the_rows(self, training):
-        cells = Cells(RandomForestRegressor(labelCol="y", maxBins=2), training).condense(range(0, 3000, 100))
-        sizes = pandas_of(cells.rows.select([f"_weight_{sample}" for sample in range(30)])).sum().to_numpy()
-        assert sizes.mean() == pytest.approx(600, abs=15)
-        assert sizes.std() == pytest.approx(600**0.5, rel=0.4)
-
-    def test_cells_are_used_only_where_they_are_right_and_pay(self, spark, monkeypatch, coarse, training):
-        monkeypatch.setattr(Cells, "fit", lambda _: "from cells")
-        deep, shallow = (RandomForestRegressor(labelCol="y", numTrees=2, maxDepth=depth) for depth in (10, 5))
-        with session_settings(spark, {CONDENSE_SETTING: "600"}):
-            assert fit_model(deep, coarse) == fit_model(GBTClassifier(), coarse) == "from cells"
-            assert "from cells" not in (fit_model(deep, training), fit_model(shallow, coarse))
-        assert fit_model(deep, coarse) != "from cells"
-        unsuited = [GBTRegressor(lossType="absolute"), GBTClassifier(subsamplingRate=0.5), GBTRegressor(weightCol="a")]
-        assert not any(map(learns_from_cells, [*unsuited, LinearRegression()]))
-
-    def test_boosted_regression_learns_the_same(self, coarse):
-        boosted = GBTRegressor(labelCol="y", maxIter=4, maxDepth=2, minInstancesPerNode=30)
-        from_cells, from_rows = self.on_cells(boosted, coarse), fit_model(boosted, coarse)
-        assert self.outputs(from_cells, coarse) == pytest.approx(self.outputs(from_rows, coarse))
-        errors = [model.evaluateEachIteration(coarse.rows, "squared") for model in (from_cells, from_rows)]
-        assert errors[0] == pytest.approx(errors[1])
-
-    def test_boosted_classification_learns_the_same(self, coarse):
-        boosted, chance = GBTClassifier(maxIter=4, maxDepth=2), positive_probability()
-        expected = self.outputs(fit_model(boosted, coarse), coarse, chance)
-        assert self.outputs(self.on_cells(boosted, coarse), coarse, chance) == pytest.approx(expected)
-
-    def test_a_forest_is_as_good_on_unbinned_rows(self, training):
-        forest = RandomForestRegressor(labelCol="y", numTrees=8, maxDepth=12, minInstancesPerNode=5, seed=1)
-        evaluator = RegressionEvaluator(labelCol="y")
-        from_cells, from_rows = (
-            evaluator.evaluate(fit(forest, training.without_fold(0)).transform(training.fold(0)))
-            for fit in (self.on_cells, fit_model)
-        )
-        assert from_cells == pytest.approx(from_rows, rel=0.1)
-
-
-def test_the_first_trees_of_a_forest_vote_alone(training):
-    forest = fit_model(RandomForestClassifier(numTrees=6, maxDepth=3, seed=1), training)
-    first = forest.trees[:4]
-    for row in transform_with_first_trees(forest, training.rows, 4).take(20):
-        expected = np.mean([tree.predictProbability(row.features) for tree in first], axis=0)
-        assert row.probability.toArray() == pytest.approx(expected)
-        assert row.prediction == expected.argmax()
+def predictions(model, training):
+    return [value for (value,) in tuples(model.transform(training.rows).select("prediction"))]
+
+
+@pytest.mark.parametrize("size", [600, 10**6, 10**10])
+def test_boosting_gives_the_model_of_mllib_at_every_size(training, size):
+    boosted = GBTRegressor(labelCol="y", maxIter=3, maxDepth=3, seed=1)
+    fitted = fit_model(boosted, replace(training, size=size))
+    assert predictions(fitted, training) == predictions(boosted.fit(training.rows), training)
+
+
+def test_a_deep_forest_is_the_same_at_every_size(training):
+    forest = RandomForestRegressor(labelCol="y", numTrees=4, maxDepth=10, seed=1)
+    small, large = (fit_model(forest, replace(training, size=size)) for size in (600, 10**10))
+    assert predictions(small, training) == predictions(large, training)
 
 
 def test_the_first_boosted_trees_are_the_shorter_model(training):
@@ -184,12 +158,13 @@ def test_the_first_boosted_trees_are_the_shorter_model(training):
     assert np.allclose(tuples(cut), tuples(shorter.transform(training.rows).select(*outputs)))
 
 
-def test_a_search_scores_as_the_cross_validator_of_mllib(training):
-    boosted, evaluator = GBTClassifier(seed=1), MulticlassClassificationEvaluator()
-    search = grid_search(boosted, {"maxIter": (1, 4), "maxDepth": (1, 3)}, evaluator, training)
-    grid = ParamGridBuilder().addGrid(boosted.maxIter, [1, 4]).addGrid(boosted.maxDepth, [1, 3]).build()
+@pytest.mark.parametrize("learner, size", [(GBTClassifier, "maxIter"), (RandomForestClassifier, "numTrees")])
+def test_a_search_scores_as_the_cross_validator_of_mllib(training, learner, size):
+    estimator, evaluator = learner(seed=1), MulticlassClassificationEvaluator()
+    search = grid_search(estimator, {size: (1, 4), "maxDepth": (1, 3)}, evaluator, training)
+    grid = ParamGridBuilder().addGrid(estimator.getParam(size), [1, 4]).addGrid(estimator.maxDepth, [1, 3]).build()
     validator = CrossValidator(
-        estimator=boosted, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4
+        estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4
     )
     expected = validator.fit(training.rows).avgMetrics
     assert [trial.mean_score for trial in search.trials] == pytest.approx(expected)
@@ -237,6 +212,22 @@ def test_columns_filled_in_turns_settle_on_their_relation(spark):
     assert not fill_in_turns(rows, ["u", "v"], [], "learn", LinearRegression(), most_sweeps=1).settled
 
 
+def test_values_that_run_away_are_not_called_settled(spark):
+    class Overshooting(LinearRegression):
+        """Predicts fifty times its input, so that each column drives the other further out."""
+
+        def _fit(self, _):
+            return LinearRegression._fit(self, steep)
+
+    steep = spark.range(5).select(feature_vector(["id"]).alias("_inputs"), (50.0 * F.col("id")).alias("_given"))
+    given = [(1.0, 2.0, True), (2.0, 3.0, True), (None, None, True)]
+    rows = small_table(spark, given, "u double, v double, learn boolean")
+    fill = fill_in_turns(rows, ["u", "v"], [], "learn", Overshooting(), most_sweeps=3)
+    assert not fill.settled
+    assert len(fill.changes) == 3
+    assert fill.changes == sorted(fill.changes)
+
+
 def test_grouped_ridge_equals_a_direct_solution(spark):
     # The large keys are neighbours that a double could not tell apart.
     rng = np.random.default_rng(5)
