@@ -9,6 +9,7 @@ from tabwright.functions.counts import from_log_scale, to_log_scale
 from tabwright.operators.group_means import GroupMeans, fill_with_group_mean, first_with_evidence
 from tabwright.operators.records import both_sides, with_finite_numbers
 from tabwright.plans.demand.records import READINGS, distinct_records
+from tabwright.sources.storage import materialize
 from tabwright.sources.tables import read_table
 
 ENCODED_GROUPINGS = {"city": ("city_id",), "station_hour": ("station_id", "hour")}
@@ -32,7 +33,7 @@ def demand_target_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean training demand per city and per station and hour, for both sides, never counting a row's own label."""
     keys = ["city_id", "station_id", "hour"]
     reports = _with_hour(spark, sf_dir, "rental_train").withColumn("rides", F.when(F.col("count") >= 0, F.col("count")))
-    train = distinct_records(reports, [*keys, "rides"]).withColumnRenamed("record_id", "row_id")
+    train = materialize(distinct_records(reports, [*keys, "rides"]).withColumnRenamed("record_id", "row_id"))
     score = _with_hour(spark, sf_dir, "rental_score").select(F.col("request_id").alias("row_id"), *keys)
     encoded = GroupMeans(train, "rides", ENCODED_GROUPINGS).attach(both_sides(train, score), leave_out=F.col("rides"))
     return encoded.drop(*keys, "rides")

@@ -18,6 +18,7 @@ from tabwright.sources.tables import read_table, small_table
 LARGEST_LOG_PREDICTION = 20
 
 OUTPUTS = tuple(member.output for member in members_of(FAMILIES))
+ENTRY_IDS = {output: f"{output}_entry" for output in OUTPUTS}
 
 
 def plausible_entries(log: DataFrame) -> DataFrame:
@@ -26,17 +27,13 @@ def plausible_entries(log: DataFrame) -> DataFrame:
     return log.where(plausible & F.col("component").isin(*COMPONENTS))
 
 
-def _entry_if(condition: Column) -> Column:
-    """The entry, as a struct whose maximum is the newest one, or null."""
-    return F.when(condition, F.struct("entry_id", "log_prediction"))
-
-
 def entries_by_member(log: DataFrame) -> DataFrame:
-    """Every entry of the blend's four models as a row of ``OUTPUTS``, of which only its own is filled."""
-    slots = [
-        _entry_if((F.col("family") == member.family) & (F.col("component") == member.target)).alias(member.output)
-        for member in members_of(FAMILIES)
-    ]
+    """Every entry of the blend's four models as a row of ``OUTPUTS`` and ``ENTRY_IDS``, with only its own filled."""
+    slots = []
+    for member in members_of(FAMILIES):
+        own = (F.col("family") == member.family) & (F.col("component") == member.target)
+        slots.append(F.when(own, F.col("log_prediction")).alias(member.output))
+        slots.append(F.when(own, F.col("entry_id")).alias(ENTRY_IDS[member.output]))
     return plausible_entries(log).where(F.col("family").isin(*FAMILIES)).select(*STATION_HOUR, *slots)
 
 
@@ -44,20 +41,21 @@ def newest_entries(entries: DataFrame) -> DataFrame:
     """One row per station hour with each model's newest entry. Its result can be merged again.
 
     This one aggregation settles repeats and reruns and also brings the four models together, where
-    joins would take three more steps and multiply any row that was left twice.
+    joins would take three more steps and multiply any row that was left twice. Its buffers are
+    plain numbers, so it needs no sort.
     """
-    return entries.groupBy(*STATION_HOUR).agg(*[F.max(name).alias(name) for name in OUTPUTS])
+    predictions = [F.max_by(output, entry).alias(output) for output, entry in ENTRY_IDS.items()]
+    return entries.groupBy(*STATION_HOUR).agg(*predictions, *[F.max(name).alias(name) for name in ENTRY_IDS.values()])
 
 
 def with_blend(hours: DataFrame) -> DataFrame:
     """Add both families' counts and the blended ``count`` to ``newest_entries``; null while an entry is missing."""
-    logs = hours.select(F.struct("*").alias("given"), *[F.col(name)["log_prediction"].alias(name) for name in OUTPUTS])
-    return with_family_counts(logs).select("given.*", "forest_count", "boosted_count", blended_count().alias("count"))
+    return with_family_counts(hours).withColumn("count", blended_count())
 
 
 def blend_log(log: DataFrame) -> DataFrame:
     """The blended forecast of every station hour that all four models have predicted."""
-    return with_blend(newest_entries(entries_by_member(log)).dropna(subset=OUTPUTS)).drop(*OUTPUTS)
+    return with_blend(newest_entries(entries_by_member(log)).dropna(subset=OUTPUTS)).drop(*OUTPUTS, *ENTRY_IDS.values())
 
 
 def as_forecasts(blend: DataFrame) -> DataFrame:
@@ -93,7 +91,7 @@ def _checked_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forecast_component_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the logged casual and registered predictions up to rides, per station hour and model family."""
-    newest = [F.max(_entry_if(F.col("component") == name))["log_prediction"] for name in COMPONENTS]
+    newest = [F.max_by("log_prediction", F.when(F.col("component") == name, F.col("entry_id"))) for name in COMPONENTS]
     return (
         plausible_entries(read_table(spark, sf_dir, "forecast_log"))
         .groupBy(*STATION_HOUR, "family")

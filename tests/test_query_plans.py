@@ -66,3 +66,8 @@ def test_a_name_is_searched_once_on_its_way_into_a_vector(spark, small):
 
 def test_the_worst_stations_are_cut_down_before_their_shuffle(spark, small):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(forecasts.worst_forecast_stations(spark, small)))
+
+
+@pytest.mark.parametrize("query", [forecasts.forecast_blend, forecasts.forecast_component_sum])
+def test_the_log_is_reduced_without_sorting(spark, small, query):
+    assert not {"Sort", "SortAggregate"} & set(nodes(plan_of(query(spark, small))))
