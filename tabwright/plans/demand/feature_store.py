@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.lookup import Lookup
-from tabwright.plans.demand.features import DAY_FLAGS, HOUR_FLAGS, with_hour_features, with_log_targets
+from tabwright.plans.demand.features import DAY_FLAGS, HOUR_FLAGS, season_lookup, with_hour_features, with_log_targets
 from tabwright.plans.demand.records import COMPONENTS, STATION_HOUR, current_reports
 from tabwright.sources.storage import new_work_folder
 from tabwright.sources.tables import read_table
@@ -19,28 +18,21 @@ class FeatureStore:
     """The features of the current report of every station hour, kept in a folder.
 
     One correction changes its season's total for every row of that season. The total is therefore
-    not stored on the rows: it is kept as daily sums beside them, and attached when they are read.
-    A merge thus costs only the periods that its delivery touches.
+    not stored on the rows, but summed up and attached when they are read. A merge thus derives and
+    writes the features of its own delivery, and reads nothing that is stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day") -> None:
-        self._hours = VersionedTable(spark, f"{folder}/station_hours", "datetime", period)
-        self._totals = VersionedTable(spark, f"{folder}/daily_season_totals", "day", period)
+        self.table = VersionedTable(spark, f"{folder}/station_hours", "datetime", period, current_reports)
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in rental reports. Merging them again, after a stop or by mistake, gives the same table."""
-
-        def current_features(reports: DataFrame) -> DataFrame:
-            return with_log_targets(with_hour_features(current_reports(reports.select(*delivery.columns))))
-
-        periods = self._hours.upsert(delivery, current_features)
-        days = self._hours.read(periods).groupBy(F.col("datetime").cast("date").alias("day"), "season")
-        self._totals.replace(periods, days.agg(F.sum("count").alias("rides")))
+        self.table.upsert(with_log_targets(with_hour_features(delivery)))
 
     def read(self) -> DataFrame:
         """All station hours with their features, log targets and current ``count_season``."""
-        seasons = self._totals.read().groupBy("season").agg(F.sum("rides").alias("count_season"))
-        return Lookup(seasons, ["season"]).attach(self._hours.read())
+        hours = self.table.read()
+        return season_lookup(hours).attach(hours)
 
 
 def feature_table_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

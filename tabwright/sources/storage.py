@@ -1,7 +1,7 @@
 """The cluster's shared folder, and small files on any file system that Spark can reach.
 
 Intermediate results go to the folder named by ``spark.checkpoint.dir``, where they outlive any one
-executor. Nothing in this module deletes or overwrites.
+executor. Nothing in this module overwrites.
 """
 
 from __future__ import annotations
@@ -80,6 +80,16 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all the files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder. Only for one that the caller itself made in this run."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name in one step, so that no reader sees half of it."""
         self.require_absent(path)

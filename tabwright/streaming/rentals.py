@@ -20,13 +20,13 @@ class CurrentCounts(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day") -> None:
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/station_hours", "datetime", period)
+        self.table = VersionedTable(spark, f"{folder}/station_hours", "datetime", period, current_reports)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return reported_counts(stream)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, current_reports)
+        self.table.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
