@@ -258,3 +258,55 @@ SELECT station_id, datetime, record_id, season, workingday, holiday, peak, ideal
     CASE WHEN season IS NOT NULL THEN sum("count") OVER (PARTITION BY season) END::BIGINT AS count_season
 FROM ({_hour_features(f"({CURRENT_REPORTS_SQL})")})
 """
+
+CALENDAR_OVERRIDE_DISCOVERY_SQL = f"""
+WITH kept AS (
+    SELECT record_id, datetime::DATE AS day, date_trunc('month', datetime) AS month, hour(datetime) AS hour,
+        workingday, {_log("count")} AS rides
+    FROM ({CURRENT_REPORTS_SQL}) WHERE "count" >= 0 AND workingday IN (0, 1)
+),
+residuals AS (
+    SELECT own.record_id, own.day,
+        any_value(own.rides) - avg(peer.rides) FILTER (peer.workingday = own.workingday) AS given,
+        any_value(own.rides) - avg(peer.rides) FILTER (peer.workingday <> own.workingday) AS flipped
+    FROM kept own JOIN kept peer ON peer.month = own.month AND peer.hour = own.hour AND peer.day <> own.day
+    GROUP BY own.record_id, own.day
+),
+days AS (
+    SELECT strftime(day, '%Y-%m-%d') AS date, count(*) AS hours, avg(given) AS level,
+        stddev_pop(given) AS given_spread, stddev_pop(flipped) AS flipped_spread
+    FROM residuals WHERE given IS NOT NULL AND flipped IS NOT NULL GROUP BY day
+)
+SELECT *, given_spread - flipped_spread > 0.000001 AS flag_suspect,
+    (row_number() OVER (ORDER BY round(level, 6), date))::INT AS quiet_rank
+FROM days
+"""
+
+DEMAND_HISTORY_FEATURES_SQL = """
+WITH records AS (SELECT DISTINCT record_id, city_id, station_id, datetime, "count", received_at FROM rental_train),
+asked AS (
+    SELECT 'train' AS side, record_id AS row_id, city_id, station_id, datetime, datetime - INTERVAL 24 HOURS AS cutoff
+    FROM records
+    UNION ALL
+    SELECT 'score', request_id, city_id, station_id, datetime, least(datetime - INTERVAL 24 HOURS, received_at)
+    FROM rental_score
+),
+counted AS (
+    SELECT *, lead(received_at) OVER (PARTITION BY station_id, datetime ORDER BY received_at, record_id) AS replaced_at
+    FROM records QUALIFY "count" >= 0
+),
+by_station AS (
+    SELECT side, row_id, max(past.datetime) AS last_datetime, arg_max(past."count", past.datetime) AS last_count
+    FROM asked JOIN counted past ON past.station_id = asked.station_id AND hour(past.datetime) = hour(asked.datetime)
+    WHERE past.datetime < cutoff AND received_at < cutoff AND coalesce(replaced_at, cutoff) >= cutoff
+    GROUP BY side, row_id
+),
+by_city AS (
+    SELECT side, row_id, count(*) AS city_hours, avg(past."count") AS city_mean
+    FROM asked JOIN counted past ON past.city_id = asked.city_id AND past.datetime >= cutoff - INTERVAL 28 DAYS
+    WHERE past.datetime < cutoff AND received_at < cutoff AND coalesce(replaced_at, cutoff) >= cutoff
+    GROUP BY side, row_id
+)
+SELECT side, row_id, cutoff, last_datetime, last_count, coalesce(city_hours, 0) AS city_hours, city_mean
+FROM asked LEFT JOIN by_station USING (side, row_id) LEFT JOIN by_city USING (side, row_id)
+"""

@@ -3,12 +3,11 @@
 import math
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import numpy as np
 
-from tabwright.sources.tables import SCHEMAS
-
 # Small models, for tests of what happens around the fitting.
 QUICK_DEMAND = {
     "boosted": {"maxIter": 4, "maxDepth": 4},
@@ -32,8 +31,8 @@ def pandas_of(frame):
 
 def _connect(tables):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{tables}/{name}.parquet'")
+    for path in Path(tables).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
