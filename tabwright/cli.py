@@ -13,24 +13,33 @@ from tabwright import catalog
 from tabwright.operators.calendar import with_calendar_features
 from tabwright.plans.demand.feature_store import FeatureStore
 from tabwright.plans.demand.forecast import run_demand_job
+from tabwright.plans.demand.intervals import forecast_with_ranges
 from tabwright.plans.demand.model import DEPTH_GRIDS, DemandModel
 from tabwright.plans.demand.records import validate_rentals
 from tabwright.plans.feeds.export import export_hourly_counts, export_passengers
 from tabwright.plans.feeds.ingest import LineLoader, read_lines
 from tabwright.plans.feeds.layouts import FEEDS, MANIFEST_HEADERS
 from tabwright.plans.monitoring.forecasts import blend_log
-from tabwright.plans.survival.model import GRIDS
+from tabwright.plans.survival.model import GRIDS, SurvivalModel
 from tabwright.plans.survival.prediction import fit_and_store, read_manifest, run_survival_job, score_from_store
 from tabwright.session import build_session
 from tabwright.sources.csv_files import write_csv
 from tabwright.sources.tables import stream_table
+from tabwright.sources.versioned_table import VersionedTable
 from tabwright.streaming.file_ingest import FileIngest, follow_files
 from tabwright.streaming.forecasts import DemandScoring, ErrorMonitor, ForecastBlending
 from tabwright.streaming.job import StreamJob
 from tabwright.streaming.rentals import CurrentCounts, SeasonTotals
 from tabwright.streaming.retraining import DemandRetraining
 
-_CHOICES = {"family": list(GRIDS), "feed": list(FEEDS)}
+_LAYERED_JOBS = {
+    "features": FeatureStore,
+    "counts": CurrentCounts,
+    "blend": ForecastBlending,
+    "errors": ErrorMonitor,
+    "retraining": DemandRetraining,
+}
+_CHOICES = {"family": list(GRIDS), "feed": list(FEEDS), "job": list(_LAYERED_JOBS)}
 _OPTION_HELP = {
     "tune": "choose each model's depth by cross-validation",
     "single_file": "write one file instead of one per task; for small results",
@@ -90,6 +99,19 @@ def score_survival(
     write_csv(score_from_store(passengers, model_folder).withColumnsRenamed(MANIFEST_HEADERS), output_csv)
 
 
+def explain_survival(
+    spark: SparkSession, model_folder: str, score_csv: str, output_table: str, *, verbatim: bool = False
+) -> None:
+    """Break each passenger's chance under a stored survival model down by feature."""
+    passengers = read_manifest(spark, score_csv, labelled=False, verbatim=verbatim)
+    SurvivalModel.load(spark, model_folder).explain(passengers).write.parquet(output_table)
+
+
+def forecast_ranges(spark: SparkSession, reports: str, requests: str, output_table: str) -> None:
+    """Forecast the requested hours, each with a range that should hold the true rides nine times in ten."""
+    forecast_with_ranges(spark.read.parquet(reports), spark.read.parquet(requests), output_table)
+
+
 def add_calendar(spark: SparkSession, table: str, output_table: str, *, timestamp: str = "datetime") -> None:
     """Add the calendar features to any table with a timestamp column."""
     with_calendar_features(spark.read.parquet(table), timestamp).write.parquet(output_table)
@@ -165,6 +187,17 @@ def stream_retraining(spark: SparkSession, landing: str, job_folder: str, *, eve
     _follow(DemandRetraining(spark, job_folder), landing, "rental_train", every)
 
 
+def compact(spark: SparkSession, job: str, job_folder: str) -> None:
+    """Merge the layers of a stopped job's table, so that reading it is a plain scan."""
+    _LAYERED_JOBS[job](spark, job_folder).table.compact()
+
+
+def list_superseded(spark: SparkSession, table_folder: str) -> None:
+    """Print the folders of a stored table that its current version no longer uses, for a retention job."""
+    for folder in VersionedTable(spark, table_folder).superseded_folders():
+        print(folder)
+
+
 def report(spark: SparkSession, name: str, tables_folder: str, *, output: str | None = None) -> None:
     """Run one of the named reports on a folder of input tables."""
     rows = catalog.reports()[name](spark, tables_folder)
@@ -180,6 +213,8 @@ COMMANDS = (
     fit_demand,
     fit_survival,
     score_survival,
+    explain_survival,
+    forecast_ranges,
     add_calendar,
     ingest,
     validate,
@@ -193,6 +228,8 @@ COMMANDS = (
     stream_blend,
     stream_errors,
     stream_retraining,
+    compact,
+    list_superseded,
     report,
 )
 

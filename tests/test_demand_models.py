@@ -7,17 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabwright.learning.fitting import CONDENSE_SETTING
-from tabwright.operators.records import union_all
 from tabwright.plans.csv_jobs import CHOICE_FILE
 from tabwright.plans.demand import evaluation
 from tabwright.plans.demand.city_models import city_demand_models
-from tabwright.plans.demand.forecast import demand_forecast, run_demand_job
-from tabwright.plans.demand.model import DemandModel
+from tabwright.plans.demand.forecast import demand_forecast, demand_forecast_tuned, run_demand_job
+from tabwright.plans.demand.intervals import conformal_margins, demand_forecast_intervals, forecast_with_ranges
+from tabwright.plans.demand.model import DEPTH_GRIDS, FOREST_PERCENT, SETTINGS, TUNING_FOLDS, DemandModel, Member
 from tabwright.plans.demand.records import CONDITIONS, COUNTS
 from tabwright.plans.demand.sql import DEMAND_FEATURE_VECTORS_SQL
-from tabwright.session import session_settings
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import read_table, small_table
 from tests.helpers import QUICK_DEMAND, assert_same_rows, pandas_of, plan_of, root_mean_square, sql_pandas, tuples
 from tests.table_variants import write_changed
 
@@ -59,6 +57,27 @@ def test_the_whole_job_follows_the_rhythm_of_the_day(spark, small):
     assert expected.corr(train.groupby(train.datetime.dt.hour)["count"].mean()) > 0.8
 
 
+def test_the_standard_models_have_their_documented_settings(spark):
+    forest, boosted = (Member(family, "casual").estimator(SETTINGS) for family in ("forest", "boosted"))
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (20, 15, 5)
+    assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (100, 5, 0.1)
+    assert (forest.getMaxBins(), boosted.getMaxBins(), boosted.getLossType()) == (32, 32, "squared")
+    assert DEPTH_GRIDS == {"forest": {"maxDepth": (12, 15)}, "boosted": {"maxDepth": (7, 10)}}
+    assert (TUNING_FOLDS, FOREST_PERCENT) == (3, 20)
+
+
+def test_the_tuned_job_blends_two_counts_for_every_answerable_request(spark, small, monkeypatch):
+    # All depths and folds are searched. Only the rounds are cut, which would take minutes.
+    monkeypatch.setitem(SETTINGS["boosted"], "maxIter", 3)
+    result = demand_forecast_tuned(spark, small)
+    assert result.columns == ["request_id", "station_id", "datetime", "forest_count", "boosted_count", "count"]
+    rows, train = pandas_of(result), usable_records(small)
+    assert sorted(rows.request_id) == answerable_requests(small)
+    assert (rows["count"] == (0.2 * rows.forest_count + 0.8 * rows.boosted_count).round()).all()
+    by_hour = rows.groupby(pd.to_datetime(rows.datetime).dt.hour)["count"].mean()
+    assert by_hour.corr(train.groupby(train.datetime.dt.hour)["count"].mean()) > 0.8
+
+
 def test_a_tuned_job_on_bare_files_writes_one_ordered_file(spark, small, folder):
     columns = ", ".join(["datetime", *CONDITIONS])
     train = sql_pandas(small, f"SELECT {columns}, casual, registered, count FROM rental_train")
@@ -98,13 +117,11 @@ def test_a_stored_model_answers_hostile_requests_as_before(spark, hostile, folde
     assert "hashpartitioning" not in plan_of(before)
 
 
-def test_a_model_fitted_on_cells_is_stored_and_loaded_like_any_other(spark, small, folder):
+def test_a_forest_grown_in_groves_is_stored_and_loaded_like_any_other(spark, small, folder):
     fitted, held_out = evaluation.split_by_day(read_table(spark, small, "rental_train"))
-    settings = {**QUICK_DEMAND, "forest": {"numTrees": 6, "maxDepth": 10}}
-    with session_settings(spark, {CONDENSE_SETTING: "1"}):
-        DemandModel.fit(union_all([fitted] * 4), settings).save(spark, str(folder / "model"))
-    model = DemandModel.load(spark, str(folder / "model"))
-    assert [grove.getNumTrees for grove in model.members["forest", "casual"].stages[:-1]] == [1] * 6
+    DemandModel.fit(fitted, {**QUICK_DEMAND, "forest": {"numTrees": 6, "maxDepth": 10}}).save(spark, str(folder / "m"))
+    model = DemandModel.load(spark, str(folder / "m"))
+    assert [grove.getNumTrees for grove in model.members["forest", "casual"].stages[:-1]] == [2, 2, 1, 1]
     scored = pandas_of(model.predict(held_out).select("forecast", "count_log"))
     assert root_mean_square(np.log1p(scored.forecast) - scored.count_log) < 0.8 * scored.count_log.std()
 
@@ -203,3 +220,32 @@ def test_city_models_stay_finite_on_hostile_rows(spark, hostile):
     scored = pandas_of(city_demand_models(spark, hostile))
     assert len(scored) == len(early_and_late(hostile)[1])
     assert np.isfinite(scored.prediction).all()
+
+
+def test_a_margin_is_the_miss_of_the_right_rank(spark):
+    sizes = {0: 8, 1: 9, 2: 19, 3: 20}
+    misses = [(hour, rides, 0) for hour, size in sizes.items() for rides in range(1, size + 1)] + [(4, 5, 0)] * 30
+    margins = dict(tuples(conformal_margins(small_table(spark, misses, "hour int, actual int, forecast int"))))
+    assert margins == pytest.approx({1: np.log(10), 2: np.log(19), 3: np.log(20), 4: np.log(6)})
+
+
+def test_ranges_hold_the_rides_of_days_that_shaped_nothing(spark, typical, folder):
+    reports, requests = (read_table(spark, typical, name) for name in ("rental_train", "rental_score"))
+    ranges = forecast_with_ranges(reports, requests, str(folder / "out"), QUICK_DEMAND)
+    assert ranges.schema.simpleString() == (
+        "struct<side:string,row_id:bigint,hour:int,actual:int,forecast:int,margin:double,low:double,high:double>"
+    )
+    rows, (_, late) = pandas_of(ranges), early_and_late(typical)
+    check = rows[rows.side == "check"]
+    assert sorted(check.row_id) == sorted(late.record_id[late.datetime.dt.day > 25])
+    assert sorted(rows.row_id[rows.side == "calibration"]) == sorted(late.record_id[late.datetime.dt.day <= 25])
+    assert 0.8 < check.actual.between(check.low, check.high).mean() < 0.97
+    assert rows.high.to_numpy() == pytest.approx((1 + rows.forecast) * np.exp(rows.margin) - 1)
+    assert rows.low.to_numpy() == pytest.approx(np.maximum((1 + rows.forecast) / np.exp(rows.margin) - 1, 0))
+    assert sorted(pd.read_parquet(folder / "out").request_id) == answerable_requests(typical)
+
+
+def test_the_counts_of_the_checked_days_change_no_range(spark, small, folder):
+    changed = with_other_counts(small, folder / "tables", lambda row: row["datetime"].day > 25)
+    before, after = (demand_forecast_intervals(spark, tables, QUICK_DEMAND) for tables in (small, changed))
+    assert_same_rows(tuples(after.drop("actual")), tuples(before.drop("actual")))
