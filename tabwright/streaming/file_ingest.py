@@ -13,12 +13,17 @@ from tabwright.sources.storage import read_parquet
 from tabwright.streaming.job import BatchwiseJob
 
 
-def follow_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that land below a folder. A file must appear whole, by a rename."""
+def follow_files(
+    spark: SparkSession, landing: str, files_per_batch: int | None = None, line_end: str | None = None
+) -> DataFrame:
+    """The lines of the files that land below a folder. A file must appear whole, by a rename.
+
+    Lines end with ``line_end``, or else with any of LF, CR LF and CR. A file's byte order mark is dropped.
+    """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_file_origin(reader.text(landing, recursiveFileLookup=True))
+    return with_file_origin(reader.text(landing, lineSep=line_end, recursiveFileLookup=True))
 
 
 class FileIngest(BatchwiseJob):
@@ -44,13 +49,16 @@ class FileIngest(BatchwiseJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def totals_by_file(self, *totals: Column) -> DataFrame:
-        """``loaded_lines``, ``rejected_lines`` and further aggregates of every file, also one with only a header."""
+    def totals_by_file(self, *totals: Column, whole_file: Column | None = None) -> DataFrame:
+        """``loaded_lines``, ``rejected_lines`` and further aggregates of every file, also one with only a header.
+
+        Where files land in parts, ``whole_file`` tells from a part's path, its ``file_id``, which file it belongs to.
+        """
         seen = read_parquet(self.spark, self._seen_files, "file_id string")
         return (
             self.read()
             .unionByName(seen, allowMissingColumns=True)
-            .groupBy("file_id")
+            .groupBy("file_id" if whole_file is None else whole_file.alias("file_id"))
             .agg(
                 F.count_if(F.col("outcome") == ACCEPTED).alias("loaded_lines"),
                 F.count_if(F.col("outcome") == QUARANTINED).alias("rejected_lines"),
@@ -59,8 +67,7 @@ class FileIngest(BatchwiseJob):
         )
 
 
-def rental_totals_by_file(job: FileIngest) -> DataFrame:
+def rental_totals_by_file(job: FileIngest, whole_file: Column | None = None) -> DataFrame:
     """What each rental file has contributed: its lines, the hours that they span, and their rides."""
-    return job.totals_by_file(
-        F.min("datetime").alias("first_hour"), F.max("datetime").alias("last_hour"), F.sum("count").alias("rides")
-    )
+    span = [F.min("datetime").alias("first_hour"), F.max("datetime").alias("last_hour")]
+    return job.totals_by_file(*span, F.sum("count").alias("rides"), whole_file=whole_file)
