@@ -33,5 +33,6 @@ def labelled_texts(
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
     likely = known.where(draw < (2 * most_examples + 100) / max(known.count(), 1))
     chosen = F.broadcast(likely.orderBy(draw, "doc_id").limit(most_examples))
-    texts = docs.select("doc_id", "text", *[value.alias(name) for name, value in further.items()]).join(chosen, "doc_id")
+    derived = [value.alias(name) for name, value in further.items()]
+    texts = docs.select("doc_id", "text", *derived).join(chosen, "doc_id")
     return texts.select(text_or_empty().alias("text"), F.col("label").cast("int"), *further).distinct()

@@ -55,7 +55,7 @@ def plain_words(tokens: pa.Array) -> Words:
 
 @dataclass
 class Lexicon:
-    """``terms`` with their weights, strongest first; words' ``evidence`` in log odds; and any word's ``prior`` chance."""
+    """``terms`` with their weights, strongest first; words' ``evidence`` in log odds; any word's ``prior``."""
 
     terms: Mapping[str, float]
     evidence: Mapping[str, float]

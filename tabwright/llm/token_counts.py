@@ -144,8 +144,8 @@ class LengthHistogram:
         beyond = F.col("length") > F.col("limit")
         cut = _largest(F.when(beyond, F.col("documents_from")))
         lost = _largest(F.when(beyond, F.col("tokens_from"))) - cut * F.col("limit")
-        kept = _largest("tokens_from") - lost
-        return asked.groupBy("limit").agg(cut.alias("documents_cut"), lost.alias("tokens_lost"), kept.alias("tokens_kept"))
+        kept = (_largest("tokens_from") - lost).alias("tokens_kept")
+        return asked.groupBy("limit").agg(cut.alias("documents_cut"), lost.alias("tokens_lost"), kept)
 
 
 def _largest(suffix_sum: Column | str) -> Column:

@@ -177,7 +177,7 @@ def _signals(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     owners, hits = _find_hits(tokens, lexicon)
     signals = np.zeros((len(texts), len(SIGNALS)))
     with_hits, starts = np.unique(owners, return_index=True)
-    for text, at, strengths in zip(with_hits, np.split(hits["token"], starts[1:]), np.split(hits["strength"], starts[1:])):
+    for text, at, strengths in zip(with_hits, *(np.split(hits[name], starts[1:]) for name in ("token", "strength"))):
         so_far = np.concatenate([[0], np.cumsum(strengths)])
         passages = so_far[np.searchsorted(at, at + PASSAGE_WINDOW)] - so_far[:-1]
         density = so_far[-1] / (tokens.counts[text] + DENSITY_PADDING)

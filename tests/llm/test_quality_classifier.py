@@ -54,7 +54,8 @@ def test_several_shards_learn_what_no_linear_model_can(spark, monkeypatch):
 
 def test_the_examples_are_bounded_and_have_one_valid_label(spark):
     docs = documents(spark, [f"text {number}" for number in range(300)] + ["text 4", None])
-    odd = small_table(spark, [(0, 1), (0, 0), (1, 9), (2, None), (None, 1), (4, 1), (4, 1), (300, 1), (301, 0), (999, 1)], "doc_id bigint, quality int")
+    given = [(0, 1), (0, 0), (1, 9), (2, None), (None, 1), (4, 1), (4, 1), (300, 1), (301, 0), (999, 1)]
+    odd = small_table(spark, given, "doc_id bigint, quality int")
     assert sorted(tuples(labelled_texts(docs, odd, "quality"))) == [("", 0), ("text 4", 1)]
     assert labelled_texts(docs, labels_of(spark, [1] * 300), "quality", most_examples=20).count() == 20
 

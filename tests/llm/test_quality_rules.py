@@ -5,7 +5,7 @@ from collections import Counter
 
 from tabwright.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, RULES, Policy, RuleLedger, mask_of
 from tabwright.llm.queries import quality_rule_ledger
-from tests.helpers import assert_same_rows, pandas_of, plan_of, records, sql_pandas, tuples
+from tests.helpers import assert_same_rows, pandas_of, plan_of, sql_pandas, tuples
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sentence, words_of
 
 OFFENDERS = {
@@ -59,7 +59,8 @@ def test_each_rule_sets_its_bit_and_plain_prose_sets_none(spark):
 
 def test_a_stored_ledger_answers_for_any_policy(spark, folder):
     ledger = RuleLedger.of(documents(spark, [*OFFENDERS.values(), *ODD_TEXTS] * 2)).save(str(folder / "ledger"))
-    rows = [(row["n_words"], {name for name in RULES if row["failures"] & mask_of([name])}) for row in records(ledger.table)]
+    stored = tuples(ledger.table.select("n_words", "failures"))
+    rows = [(words, {name for name in RULES if bits & mask_of([name])}) for words, bits in stored]
 
     def kept(policy, ignored=None):
         judged = [(words, failed - {ignored}) for words, failed in rows]
@@ -70,7 +71,8 @@ def test_a_stored_ledger_answers_for_any_policy(spark, folder):
         ]
 
     policies = [BASE_POLICY, CURRENT_POLICY, Policy(9, fatal=list(RULES))]
-    assert sorted(tuples(ledger.yields(policies))) == [(one.version, len(kept(one)), sum(kept(one))) for one in policies]
+    yields = [(policy.version, len(kept(policy)), sum(kept(policy))) for policy in policies]
+    assert sorted(tuples(ledger.yields(policies))) == yields
     now = kept(CURRENT_POLICY)
     assert ledger.verdicts().where("kept").count() == len(now)
     expected = [

@@ -112,5 +112,6 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_on_typical_tables_nothing_is_found_beyond_the_shapes(spark, typical):
-    expected = [(doc_id, *by_shape(text), 0) for doc_id, text in sql_tuples(typical, "SELECT doc_id, text FROM documents")]
+    texts = sql_tuples(typical, "SELECT doc_id, text FROM documents")
+    expected = [(doc_id, *by_shape(text), 0) for doc_id, text in texts]
     assert_same_rows(tuples(secret_findings(spark, typical)), expected)

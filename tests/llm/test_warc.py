@@ -19,7 +19,8 @@ from tests.llm.corpora import sentence, with_clashing_columns
 
 PAGE = (
     '<!DOCTYPE html><html><head><TITLE>Caf&eacute; &amp; bar</TITLE><style>p{}</style><script>x="</p>"</script></head>'
-    '<body><!-- <p>hidden --><p title="a>b">Open <b>all</b>\n day.<br/>1 < 2 <A class=x HREF=\'/menu?a=1&amp;b\'>Menü</a>'
+    '<body><!-- <p>hidden --><p title="a>b">Open <b>all</b>\n day.<br/>1 < 2 '
+    "<A class=x HREF='/menu?a=1&amp;b'>Menü</a>"
 )
 TEXT = "Café & bar\nOpen all day.\n1 < 2 Menü"
 HTML = "Content-Type: text/html"
@@ -64,8 +65,8 @@ def test_derivatives_are_linked_to_their_response_and_to_each_other(spark, folde
     assert "Exchange" not in plan_of(derived)
     write_warc(derived, str(folder / "out"), "warc_type")
 
-    files = sorted((folder / "out").glob("*/*.gz"))
-    (conversion, text), (metadata, described) = (one for file in files for one in parsed(gzip.decompress(file.read_bytes())))
+    written = b"".join(file.read_bytes() for file in sorted((folder / "out").glob("*/*.gz")))
+    (conversion, text), (metadata, described) = parsed(gzip.decompress(written))
     assert (conversion["WARC-Type"], metadata["WARC-Type"], text.decode()) == ("conversion", "metadata", TEXT)
     for own, block, twin in ((conversion, text, metadata), (metadata, described, conversion)):
         assert own["WARC-Refers-To"] == "<urn:test:a>"
