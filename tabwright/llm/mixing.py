@@ -36,7 +36,8 @@ class FairMix:
     A document's size is its number of words, and it is taken whole or not at all. Null is a source
     like any other. Documents without words, and sources without a positive weight, are never taken;
     the weights of a source that is listed twice add up. A repeated row counts as another document.
-    The same rows and seed give the same mix, however they are stored.
+    Equal finish times go by source. The same rows and seed give the same mix, however they are stored.
+    An id may be null, other columns are ignored, and no rows give an empty mix.
 
     Args:
         budget: The most words that the mix may hold; by default as many as the documents have.

@@ -58,6 +58,7 @@ class QualityClassifier:
 
     ``metadata`` are SQL expressions over a document's columns, whose values are taken as categories.
     The default ones read only the text, so that equal texts get equal scores wherever they come from.
+    Every row is scored on its own, whatever its length, its id and its other columns.
     """
 
     machine: FactorisationMachine

@@ -86,6 +86,8 @@ class RuleLedger:
     """A ``table`` with one row per input row: ``doc_id``, the ``MEASURES``, and the bits of its ``failures``.
 
     A null text counts as empty: all its measurements are 0, and it fails for having too few words.
+    Texts of any length are measured whole, and a value exactly at a rule's limit passes. Rows with a null
+    or repeated id are judged like any other, further columns are ignored, and no rows give an empty ledger.
     """
 
     table: DataFrame

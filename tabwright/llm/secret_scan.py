@@ -49,6 +49,8 @@ class SecretScan:
 
     A null text has none. Spans of different kinds may overlap. A tested token has the kind
     ``random_<encoding>``, and is left out where a shape covers it already. No result holds a secret itself.
+    Every row is scanned to its end, also where its id is null or repeated. Other columns are ignored,
+    and no rows give no findings.
 
     Attributes:
         pass_marks: The least p-value of a secret, by encoding and band of lengths.

@@ -45,7 +45,8 @@ def shard_of(key: Column, shards: int) -> Column:
 def with_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, a row's place in its shard from 0 without gaps, in place of any such columns.
 
-    Rows with the same key share a shard and get a slot each. Within a shard the rows stand in an
+    Every row stays as it is, whatever its text and its other columns. Rows with the same key, or with
+    none, share a shard and get a slot each, and a shard may be empty. Within a shard the rows stand in an
     order that looks random and follows from their content. The result is sorted by shard and slot
     and cut into even ranges, so a shard, and even one key, may be far larger than a task.
     """

@@ -100,6 +100,7 @@ def encoded_length(spark: SparkSession, vocabulary: str | None = None, text: Col
 class LengthHistogram:
     """How many documents have each length in tokens. Every row counts, and a null or empty text has length 0.
 
+    Texts of any length are encoded whole, repeated rows count each time, and no other column is read.
     ``table`` has one row per ``length`` that occurs, and none for an empty corpus:
 
     * ``documents`` and ``tokens``: of exactly that length.

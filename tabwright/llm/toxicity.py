@@ -63,7 +63,10 @@ _HIT = "token int, word string, term string, distance int, quoted boolean, repor
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores whole texts from 0 to 1. A null or empty text scores like any other without a hit: lowest."""
+    """Scores whole texts from 0 to 1. A null or empty text scores like any other without a hit: lowest.
+
+    Every row is scored on its own, whatever its length, its id and its other columns, so equal texts tie.
+    """
 
     lexicon: Lexicon
     intercept: float = UNTRAINED_INTERCEPT
@@ -83,6 +86,7 @@ class ToxicityModel:
 
         A lexicon fits its own examples too well, so the curve is fitted on each fold as seen by the
         lexicon of the other folds. No slope may be negative: a further hit never clears a text.
+        Unless the examples have both labels, the curve stays the untrained one.
         """
         sample = labelled_texts(docs, labels, label, most_examples)
         examples = settle(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))

@@ -58,6 +58,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     even for an empty page. Otherwise the status is ``truncated``, ``not_http``, ``undecodable`` or
     ``not_text``. Null, or bytes that are no record, give one row that is ``malformed`` and otherwise
     null. Records of other types give nothing. A repeated response gives the same records again.
+    Pages are converted whole, other columns are ignored, and no records give no rows.
 
     The columns are ``warc_type``, ``record_id``, ``block_digest`` and the whole ``record``; and of the
     response ``status``, ``refers_to``, ``target_uri``, ``date``, its two digests as it states them, and
