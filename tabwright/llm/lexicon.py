@@ -4,6 +4,9 @@ A word's *weight* is the chance that it is abusive. Before its documents are loo
 is small, unless the word is a near miss of a term. Each toxic document that has the word then
 raises the odds, and each clean one lowers them. So an unseen misspelling counts, while an everyday
 word that happens to resemble a term does not.
+
+Near copies of one toxic text would make all its rare words look abusive. A word therefore counts for
+no more toxic documents than it has different *contexts* there, which are the tokens that follow it.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from tabwright.llm.factorisation import logistic
 from tabwright.llm.fuzzy_trie import NO_TERM, FuzzyTrie
 from tabwright.llm.shipping import Shipped
 from tabwright.llm.shuffles import settle
-from tabwright.llm.words import Words, as_lists, per_text, tally
+from tabwright.llm.words import Words, as_lists, per_text, string_hashes
 
 # The size of a model: the terms that are matched with misspellings, and the words that it has evidence on.
 MOST_TERMS = 2_000
@@ -37,6 +41,7 @@ KEPT_BY_DISTANCE = (1.0, 0.7, 0.4)
 SEED_WEIGHT = 0.99
 LEAST_WEIGHT = 0.05
 
+_CONTEXT_BITS = 63
 # These may stand for letters inside a word, and are punctuation at its ends.
 _MASKS = "*@$!"
 _BETWEEN_WORDS = rf"[^\pL\pN\pM{_MASKS}]+"
@@ -90,14 +95,18 @@ def learn_lexicons(examples: DataFrame, folds: int, seeds: Sequence[str] = ()) -
     prior_odds = math.log(prior / (1 - prior))
     by_chance = min(((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2), TOXIC_GIVEN_TERM)
 
-    def evidence(in_toxic: Column, in_clean: Column) -> Column:
+    def evidence(left_out: int | None) -> Column:
+        def over_folds(name: str) -> list[Column]:
+            return [F.col(f"{name}_{fold}") for fold in range(folds) if fold != left_out]
+
+        # The bits that no context hit tell how many there were. If none is free, they are too many to matter.
+        free = _CONTEXT_BITS - F.bit_count(reduce(lambda one, other: one.bitwiseOR(other), over_folds("contexts")))
+        contexts = F.when(free > 0, -_CONTEXT_BITS * F.log(free / _CONTEXT_BITS))
+        in_toxic, in_clean = F.least(sum(over_folds("toxic")), contexts), sum(over_folds("clean"))
         per_clean = math.log((1 - TOXIC_GIVEN_TERM) / (1 - by_chance))
         return in_toxic * math.log(TOXIC_GIVEN_TERM / by_chance) + in_clean * per_clean
 
-    def without(fold: int) -> Column:
-        return evidence(*[F.col(name) - F.col(f"{name}_{fold}") for name in ("toxic", "clean")])
-
-    versions = F.array(*map(without, range(folds)), evidence(F.col("toxic"), F.col("clean")))
+    versions = F.array(*map(evidence, [*range(folds), None]))
     weighed = counts.select("word", versions.alias("evidence"), (F.array_max(versions) + prior_odds).alias("odds"))
     strong = weighed.where(F.col("odds") > 0).orderBy(F.desc("odds"), "word").limit(MOST_TERMS).collect()
     seeded = dict.fromkeys(map(str.lower, seeds), SEED_WEIGHT)
@@ -115,20 +124,31 @@ def learn_lexicons(examples: DataFrame, folds: int, seeds: Sequence[str] = ()) -
 
 
 def _word_counts(examples: DataFrame, folds: int) -> DataFrame:
-    """Per word, the ``toxic`` and ``clean`` examples that have it, in all and within each fold."""
-    found = examples.select("label", "fold", F.explode(per_text(_distinct_words, "array<string>")).alias("word"))
+    """Per word, the ``toxic`` and ``clean`` examples with it, in all and by fold, and its toxic ``contexts``."""
+    words = per_text(_distinct_words, "array<struct<word string, contexts bigint>>")
     kinds = {"toxic": F.col("label") == 1, "clean": F.col("label") == 0}
-    within = {f"{name}_{fold}": test & (F.col("fold") == fold) for name, test in kinds.items() for fold in range(folds)}
-    return settle(found.groupBy("word").agg(*[F.count_if(test).alias(name) for name, test in (kinds | within).items()]))
+    totals = [F.count_if(kind).alias(name) for name, kind in kinds.items()]
+    for fold in range(folds):
+        inside = F.col("fold") == fold
+        totals += [F.count_if(inside & kind).alias(f"{name}_{fold}") for name, kind in kinds.items()]
+        contexts = F.when(inside & kinds["toxic"], F.col("contexts")).otherwise(0)
+        totals.append(F.bit_or(contexts).alias(f"contexts_{fold}"))
+    return settle(examples.select("label", "fold", F.inline(words)).groupBy("word").agg(*totals))
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
+    """Each text's distinct words, with one hashed bit set for each of their contexts."""
     tokens = Words.of(texts)
     parts = plain_words(tokens.vocabulary)
-    owners, codes, _ = tokens.distinct()
-    within = as_lists(parts.counts, parts.codes).take(codes)
-    pairs, _ = tally(owners[pc.list_parent_indices(within).to_numpy()] << 32 | within.flatten().to_numpy())
-    return as_lists(np.bincount(pairs >> 32, minlength=len(texts)), parts.vocabulary.take(pairs & 0xFFFFFFFF))
+    within = as_lists(parts.counts, parts.codes).take(tokens.codes)
+    places = pc.list_parent_indices(within).to_numpy()
+    pairs, members = np.unique(tokens.owners[places] << 32 | within.flatten().to_numpy(), return_inverse=True)
+
+    hashes = tokens.window_hashes(string_hashes(tokens.vocabulary)[tokens.codes], 2)
+    contexts = np.zeros(len(pairs), np.int64)
+    np.bitwise_or.at(contexts, members, 1 << (hashes[places] % np.uint64(_CONTEXT_BITS)).astype(np.int64))
+    found = pa.record_batch({"word": parts.vocabulary.take(pairs & 0xFFFFFFFF), "contexts": contexts})
+    return as_lists(np.bincount(pairs >> 32, minlength=len(texts)), found.to_struct_array())
 
 
 def _resembles(examples: DataFrame, terms: Sequence[str]) -> Column:
