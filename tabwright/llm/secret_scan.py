@@ -1,7 +1,7 @@
 """Finding credentials in texts: by their usual shapes, and by testing long tokens for randomness.
 
 The shapes are ``assign`` (a value given to a name like "password"), ``access`` (a cloud access key
-id) and ``hex``. Any other long token takes the tests of ``randomness``, and is a secret if nothing
+id) and ``hex``. Every long token also takes the tests of ``randomness``, and is a secret if nothing
 tells it from a random one. Short tokens give the tests little to go on, so more ordinary ones slip
 through. The pass mark is therefore set for each encoding and band of lengths, from all the corpus's
 tokens of that kind, so as to keep the share of false discoveries down.
@@ -48,7 +48,7 @@ class SecretScan:
     """The secrets in each row of ``docs``, as spans in code points from 0, the end excluded.
 
     A null text has none. Spans of different kinds may overlap. A tested token has the kind
-    ``random_<encoding>``, and is left out where a shape covers it already. No result holds a secret itself.
+    ``random_<encoding>``; within a shape, it tells a real key from a placeholder. No result holds a secret itself.
     Every row is scanned to its end, also where its id is null or repeated. Other columns are ignored,
     and no rows give no findings.
 
@@ -141,7 +141,7 @@ def _scan(texts: pa.Array) -> pa.Array:
     for kind, pattern in [*SHAPES.items(), (None, _TOKEN)]:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             text = texts[row].as_py()
-            findings[row] += list(_shaped(text, kind) if kind else _tested(text, findings[row]))
+            findings[row] += _shaped(text, kind) if kind else _tested(text)
     return pa.array([sorted(found, key=lambda span: span["start"]) for found in findings], _FINDINGS)
 
 
@@ -151,14 +151,11 @@ def _shaped(text: str, kind: str) -> Iterator[dict]:
             yield {"kind": kind, "start": match.start(), "end": match.end()}
 
 
-def _tested(text: str, shaped: list[dict]) -> Iterator[dict]:
+def _tested(text: str) -> Iterator[dict]:
     """A token that fails as a whole may still hold a key, behind a prefix or within a path."""
-    covered = bytearray(len(text))
-    for span in shaped:
-        covered[span["start"] : span["end"]] = b"\x01" * (span["end"] - span["start"])
 
     def plausible(match: re.Match) -> list[dict]:
-        encoding = infer_encoding(match[0]) if 0 in covered[match.start() : match.end()] else None
+        encoding = infer_encoding(match[0])
         if encoding is None or (p_value := combined(battery(match[0], encoding))) < PASS_MARKS[0]:
             return []
         place = {"kind": f"random_{encoding}", "start": match.start(), "end": match.end()}

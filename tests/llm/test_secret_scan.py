@@ -69,6 +69,7 @@ def test_shapes_are_found_at_their_code_points(spark):
         f"{sentence(0, 100_000)} passwd={'0123456789abcdef' * 2}",
     ]
     texts, ids = [*texts, texts[-2]], [None, *range(len(texts) - 1), 11]
+    # None of these looks random, so the shapes are all that is found.
     expected = [(doc_id, *by_shape(text), 0) for doc_id, text in zip(ids, texts)]
     assert_same_rows(tuples(SecretScan(documents(spark, texts, ids)).report()), expected)
 
@@ -87,7 +88,8 @@ def test_random_tokens_are_found_and_masked_but_ordinary_ones_are_not(spark):
     scan = SecretScan(docs)
     tested = sorted(tuples(scan.spans().where("p_value IS NOT NULL")))
     assert [(row[0], row[1], texts[row[0]][row[2] : row[3]]) for row in tested] == [
-        (doc_id, "random_base62", key) for doc_id in range(3)
+        *[(doc_id, "random_base62", key) for doc_id in range(3)],
+        (2, "random_hex", drawn("hex", 40, 2)),
     ]
     masked = [texts[0].replace(key, "*"), texts[1].replace(key, "*"), "* and *", *texts[3:]]
     assert scan.redact(docs).dtypes == docs.dtypes
@@ -111,7 +113,12 @@ def test_no_documents_give_no_rows(spark):
     assert tuples(SecretScan(documents(spark, [])).report()) == []
 
 
-def test_on_typical_tables_nothing_is_found_beyond_the_shapes(spark, typical):
-    texts = sql_tuples(typical, "SELECT doc_id, text FROM documents")
-    expected = [(doc_id, *by_shape(text), 0) for doc_id, text in texts]
-    assert_same_rows(tuples(secret_findings(spark, typical)), expected)
+def test_on_typical_tables_the_tests_confirm_the_keys_and_flag_no_other_document(spark, typical):
+    texts = dict(sql_tuples(typical, "SELECT doc_id, text FROM documents"))
+    rows = tuples(secret_findings(spark, typical))
+    assert sorted(row[0] for row in rows) == sorted(texts)
+    for doc_id, *base, spans, n_random in rows:
+        shaped = [span for span in spans.split(",") if not span.startswith("random_")]
+        assert (*base, ",".join(shaped)) == by_shape(texts[doc_id])
+        assert any(shaped) or n_random == 0
+    assert sum(row[-1] for row in rows) >= 0.9 * sum(row[3] for row in rows) > 0
