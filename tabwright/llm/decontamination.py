@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 from tabwright.operators.lookup import Lookup
 from tabwright.sources.storage import materialize
 
-# Digits, small ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII.
+WORD = r"[a-z\x80-\x{10FFFF}A-Z0-9]+"
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 CONTAMINATED_PERCENT = 5
 
 
 def _words() -> Column:
-    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    # The quick way would also change letters beyond ASCII, so it serves only texts that have none.
+    is_ascii = F.length(text) == F.octet_length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
@@ -47,7 +50,8 @@ class BenchmarkJoin:
 
     A to Z count as lower case, and ASCII punctuation as space. An item shorter than a window is one
     window. A null text has no words, on either side. Repeated items count once, and an item without
-    an id marks words but is not listed. Every row of ``docs`` is judged by its own text.
+    an id marks words but is not listed. Every row of ``docs`` is judged by its own whole text, also
+    where its id is null or repeated. Either table may be empty, and their other columns are ignored.
 
     Args:
         containment: The share of a window's shingles that a stretch of its length must have, each at
@@ -94,7 +98,8 @@ class BenchmarkJoin:
         findings = materialize(self._hits().drop("n_words").join(listed, "document", "left"))
 
         item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
-        rows = self._texts.select("document", F.size("words").cast("bigint").alias("n_words"))
+        n_words = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint")
+        rows = self._docs.select(_document(), n_words.alias("n_words"))
         return rows.join(findings, "document", "left").na.fill({"n_hit": 0}).select(
             "document.doc_id",
             "n_words",
