@@ -15,7 +15,6 @@ from the blocks pass a length, a position and a bitmap bound, and are then verif
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from fractions import Fraction
 from itertools import count
 
@@ -37,6 +36,8 @@ TILE_SETS = 256
 # Leaders are drawn again while that cuts the pairs left to compare to this share or less.
 WORTH_ANOTHER_DRAW = 0.75
 
+_OUTLINE = ("set_id", "component", "size", "reach")
+
 
 class JaccardJoin:
     """Documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -44,7 +45,8 @@ class JaccardJoin:
     Words stand between ASCII white space, with A to Z in lower case. A text of fewer than ``width``
     words is one shingle. A null or wordless text has no shingles and links with nothing, and neither
     does a row without ``doc_id``. Rows that share an id are one document, with the links of all
-    their texts. Equal sets are joined once, under the smallest id that has them.
+    their texts. Equal sets are joined once, under the smallest id that has them. Texts of any length
+    count whole, other columns are ignored, and no rows give no results.
 
     Args:
         threshold: Above 0.5 and at most 1. It is compared exactly, as the decimal that it is written as.
@@ -72,7 +74,8 @@ class JaccardJoin:
         self._members = settle(salted_join(holders, classes, "fingerprint", spread_by="doc_id"))
         first = self._members.where(F.col("doc_id") == F.col("set_id"))
         distinct = linkable.dropDuplicates(["fingerprint", "doc_id"]).join(first, ["fingerprint", "doc_id"])
-        self._sets = settle(distinct.drop("fingerprint", "doc_id").withColumn("prefix", self._prefix()))
+        derived = {"n_shared": F.size("shared"), "prefix": self._prefix(), "component": F.col("set_id")}
+        self._sets = settle(distinct.drop("fingerprint", "doc_id").withColumns(derived))
         self.boundary = self._cheapest_boundary() if boundary is None else boundary
 
     def members(self) -> DataFrame:
@@ -84,7 +87,7 @@ class JaccardJoin:
 
         A group of near copies has as many links as pairs. ``components`` does not need them all.
         """
-        postings = self._postings(self._sets.withColumn("component", F.col("set_id")), self.boundary, ["component"])
+        postings = _postings(self._sets, self.boundary)
         links = self._verified(self._candidates(postings, settle(_open_blocks(postings, F.col("set_id")))))
         ends = [F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id")]
         return links.select(*ends, "intersection", "union")
@@ -99,8 +102,10 @@ class JaccardJoin:
         labels = connected_components(self.members())
         pairs_before = float("inf")
         for draw in count():
-            postings = self._postings(self._labelled(labels), self.boundary, ["component"])
-            merit = F.xxhash64("set_id", F.lit(draw)) if draw else F.col("typicality")
+            postings = _postings(self._labelled(labels), self.boundary)
+            # The most typical set leads first, with lots drawn only among equals. Later the lot alone decides.
+            lot = F.xxhash64("set_id", F.lit(draw)) / 2.0**80
+            merit = lot if draw else lot + F.col("typicality")
             blocks = settle(_open_blocks(postings, merit))
             open_postings, pairs = blocks.agg(F.sum("sets"), F.sum(F.col("outsiders") * 1.0 * F.col("sets"))).first()
             if not pairs:
@@ -122,35 +127,12 @@ class JaccardJoin:
         return F.slice("shared", 1, (F.size("shared") - least_overlap + SUBSET_SIZE).cast("int"))
 
     def _labelled(self, labels: DataFrame) -> DataFrame:
-        narrow = self._sets.withColumn("n_shared", F.size("shared")).drop("shared")
+        narrow = self._sets.drop("shared", "component")
         return settle(narrow.join(labels.withColumnRenamed("node", "set_id"), "set_id"))
 
-    def _postings(self, sets: DataFrame, boundary: int, carry: Sequence[str] = ()) -> DataFrame:
-        """One row per set and signature.
-
-        ``matches`` is the number of common shingles that meeting there proves. A set ``probes`` if it
-        looks for partners there, and is otherwise only found. ``reach`` is the largest overlap
-        left for a pair whose first two common shingles include the signature's.
-        """
-        if "n_shared" not in sets.columns:
-            sets = sets.withColumn("n_shared", F.size("shared"))
-        small = F.size("prefix") <= boundary
-        shingles = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        # A null in place of an earlier shingle stands for the shingle's own inverted list.
-        earlier = F.array_append(F.slice("prefix", 1, F.when(small, F.col("place")).otherwise(0)), F.lit(None))
-        subset = F.col("earlier").isNotNull()
-        reach = F.least(F.col("n_shared"), F.col("n_shared") - F.col("place") + SUBSET_SIZE - 1)
-        return shingles.withColumn("earlier", F.explode(earlier)).select(
-            F.xxhash64("shingle", "earlier").alias("signature"),
-            F.when(subset, SUBSET_SIZE).otherwise(1).alias("matches"),
-            (subset | ~small).alias("probes"),
-            reach.alias("reach"),
-            *["set_id", "size", "n_shared", "typicality", *BITMAP_COLUMNS, *carry],
-        )
-
     def cost(self, boundary: int) -> float:
         """The work of a join with that boundary, in comparisons: its postings, and the pairs within its blocks."""
-        by_block = self._postings(self._sets, boundary).groupBy("signature")
+        by_block = _postings(self._sets, boundary).groupBy("signature")
         blocks = by_block.agg(F.count("*").cast("double").alias("sets"), F.count_if("probes").alias("probing"))
         return blocks.agg(F.sum(F.col("sets") * (POSTING_COST + F.col("probing")))).first()[0] or 0.0
 
@@ -165,24 +147,22 @@ class JaccardJoin:
         top, bottom = self._threshold.as_integer_ratio()
         return overlap.cast("bigint") * (top + bottom) >= sizes * top
 
-    def _may_link(self, left: str, right: str) -> Column:
-        """The bounds on two postings of one block, which are given as the names of two structs."""
+    def _within_reach(self, left: str, right: str) -> Column:
+        """The length and position bounds on two postings of one block, which are given as the names of two structs."""
+        one, other = F.col(left), F.col(right)
+        apart = one["component"] != other["component"]
+        return apart & self._suffices(F.least(one["reach"], other["reach"]), one["size"] + other["size"])
 
-        def both(name: str) -> tuple[Column, Column]:
-            return F.col(f"{left}.{name}"), F.col(f"{right}.{name}")
-
-        differing = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in map(both, BITMAP_COLUMNS))
-        sizes = sum(both("size"))
-        return (
-            (F.col(f"{left}.component") != F.col(f"{right}.component"))
-            & self._suffices(F.least(*both("reach")), sizes)
-            & self._suffices(sum(both("n_shared")) - differing, 2 * sizes)
-        )
+    def _bitmaps_allow(self, left: str, right: str) -> Column:
+        one, other = F.col(left), F.col(right)
+        differing = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in BITMAP_COLUMNS)
+        return self._suffices(one["n_shared"] + other["n_shared"] - differing, 2 * (one["size"] + other["size"]))
 
     def _leader_candidates(self, postings: DataFrame, blocks: DataFrame) -> DataFrame:
         """One pair per set: with the leader that it may link with in most of its blocks."""
         led = salted_join(postings, blocks.select("signature", "leader"), "signature", spread_by="set_id")
-        met = _meetings(led.withColumn("own", _profile()).where(self._may_link("own", "leader")), "own", "leader")
+        near = led.withColumn("own", F.struct(*_OUTLINE)).where(self._within_reach("own", "leader"))
+        met = _meetings(near, "own", "leader")
         best = F.max_by(F.struct("right_id", "right_component"), F.struct("matches", "right_id"))
         return met.groupBy("left_id", "left_component").agg(best.alias("best")).select("*", "best.*").drop("best")
 
@@ -201,15 +181,21 @@ class JaccardJoin:
             return F.explode(F.sequence(F.lit(0), F.ceil(F.col(side) / TILE_SETS) - 1))
 
         outside = F.col("component") != F.col("largest")
+        profile = F.struct(*_OUTLINE, "n_shared", "probes", *BITMAP_COLUMNS)
         outsiders = inside.where(outside).select(
-            "signature", own("outsiders").alias("row"), every("sets").alias("column"), _profile().alias("own")
+            "signature", own("outsiders").alias("row"), every("sets").alias("column"), profile.alias("own")
         )
         everyone = inside.select(
-            "signature", every("outsiders").alias("row"), own("sets").alias("column"), _profile().alias("other"),
-            "matches", outside.alias("outside"),
+            "signature",
+            every("outsiders").alias("row"),
+            own("sets").alias("column"),
+            profile.alias("other"),
+            "matches",
+            outside.alias("outside"),
         )
         once = ~F.col("outside") | (F.col("own.set_id") < F.col("other.set_id"))
-        wanted = once & (F.col("own.probes") | F.col("other.probes")) & self._may_link("own", "other")
+        sought = once & (F.col("own.probes") | F.col("other.probes"))
+        wanted = sought & self._within_reach("own", "other") & self._bitmaps_allow("own", "other")
         pairs = outsiders.join(everyone, ["signature", "row", "column"]).where(wanted)
         # Which set of a pair is the outsider differs from block to block, but its matches must add up.
         ends = [F.struct(f"{side}.set_id", f"{side}.component") for side in ("own", "other")]
@@ -234,8 +220,26 @@ class JaccardJoin:
         return labels if links.isEmpty() else settle(relabel(labels, connected_components(links)))
 
 
-def _profile() -> Column:
-    return F.struct("set_id", "component", "size", "n_shared", "reach", "probes", *BITMAP_COLUMNS)
+def _postings(sets: DataFrame, boundary: int) -> DataFrame:
+    """One row per set and signature.
+
+    ``matches`` is the number of common shingles that meeting there proves. A set ``probes`` if it
+    looks for partners there, and is otherwise only found. ``reach`` is the largest overlap
+    left for a pair whose first two common shingles include the signature's.
+    """
+    small = F.size("prefix") <= boundary
+    shingles = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    # A null in place of an earlier shingle stands for the shingle's own inverted list.
+    earlier = F.array_append(F.slice("prefix", 1, F.when(small, F.col("place")).otherwise(0)), F.lit(None))
+    subset = F.col("earlier").isNotNull()
+    reach = F.least(F.col("n_shared"), F.col("n_shared") - F.col("place") + SUBSET_SIZE - 1)
+    return shingles.withColumn("earlier", F.explode(earlier)).select(
+        F.xxhash64("shingle", "earlier").alias("signature"),
+        F.when(subset, SUBSET_SIZE).otherwise(1).alias("matches"),
+        (subset | ~small).alias("probes"),
+        reach.alias("reach"),
+        *["set_id", "component", "size", "n_shared", "typicality", *BITMAP_COLUMNS],
+    )
 
 
 def _meetings(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -247,15 +251,17 @@ def _meetings(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
 def _open_blocks(postings: DataFrame, merit: Column) -> DataFrame:
     """The blocks that span several components: their ``sets``, ``largest`` component, ``outsiders`` and ``leader``."""
-    rank = F.when(F.col("probes"), F.struct(merit.alias("merit"), _profile().alias("profile")))
-    parts = postings.groupBy("signature", "component").agg(F.count("*").alias("sets"), F.max(rank).alias("rank"))
+    best = [F.max_by(name, "merit").alias(name) for name in _OUTLINE]
+    ranked = postings.withColumn("merit", F.when(F.col("probes"), merit))
+    by_component = ranked.groupBy("signature", F.col("component").alias("part"))
+    parts = by_component.agg(F.count("*").alias("sets"), F.max("merit").alias("merit"), *best)
     blocks = parts.groupBy("signature").agg(
         F.sum("sets").alias("sets"),
-        F.max_by("component", F.struct("sets", "component")).alias("largest"),
+        F.max_by("part", "sets").alias("largest"),
         (F.sum("sets") - F.max("sets")).alias("outsiders"),
-        F.max("rank")["profile"].alias("leader"),
+        F.struct(*best).alias("leader"),
     )
-    return blocks.where((F.col("outsiders") > 0) & F.col("leader").isNotNull())
+    return blocks.where((F.col("outsiders") > 0) & F.col("leader.set_id").isNotNull())
 
 
 def without_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = SIMILARITY) -> DataFrame:
