@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -53,14 +53,19 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     volume = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     count = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(volume / block_bytes))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     census = _Census(width, threshold, count)
 
+    def evenly(rows: DataFrame, number: str) -> GroupedData:
+        # Hashing would give some tasks several times the groups of others.
+        return rows.repartitionById(min(count, partitions), number).groupBy(number)
+
     # The partition that a row comes from separates even identical rows, and is the same on a retry.
     spread = F.xxhash64("doc_id", "text", F.spark_partition_id())
-    blocks = texts.withColumn("block", F.pmod(spread, F.lit(count)).cast("int")).groupBy("block")
+    blocks = evenly(texts.withColumn("block", F.pmod(spread, F.lit(count)).cast("int")), "block")
     questions = blocks.applyInArrow(lambda block: census.ask(block), _QUESTIONS)
-    answers = questions.groupBy("counter").applyInArrow(lambda asked: census.answer(asked), _ANSWERS)
-    answered = blocks.cogroup(answers.groupBy("block"))
+    answers = evenly(questions, "counter").applyInArrow(lambda asked: census.answer(asked), _ANSWERS)
+    answered = blocks.cogroup(evenly(answers, "block"))
     return settle(answered.applyInArrow(lambda block, told: census.order(block, told), from_arrow_schema(_SETS)))
 
 
