@@ -19,6 +19,7 @@ from tabwright.llm.secret_scan import SecretScan
 from tabwright.llm.sharding import shard_of, with_shards
 from tabwright.llm.token_counts import LengthHistogram
 from tabwright.llm.toxicity import ToxicityModel
+from tabwright.sources.storage import materialize
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 24
@@ -57,7 +58,8 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return with_shards(records, SHARDS).withColumn("grown_shard", shard_of(F.col("doc_id"), SHARDS + 1))
+    # Cutting the shards into ranges reads the rows twice, which the texts need not be.
+    return with_shards(materialize(records), SHARDS).withColumn("grown_shard", shard_of(F.col("doc_id"), SHARDS + 1))
 
 
 def token_length_histogram(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
