@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tabwright.session import session_settings
 from tabwright.sources.storage import materialize
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An Arrow batch is held several times over outside the heap, and by default may reach 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -17,7 +21,7 @@ def settle(rows: DataFrame) -> DataFrame:
     Left alone, shuffle files stay until Spark happens to collect its garbage, and a job of many
     steps would need room for all of them at once.
     """
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
         # The setting is read when a DataFrame is made, hence the new one.
         return materialize(rows.select("*"))
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType
 WORD = r"\S+"
 
 # Work arrays are some twenty times the size of their text, so a task takes its texts in small chunks.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 512 * 1024
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,7 +36,9 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut texts into runs of about ``CHUNK_BYTES``. No text is split, and no texts give one empty run."""
     sizes = pc.binary_length(texts).to_numpy()
     starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)) + 1
-    return map(slice, [0, *starts], [*starts, len(texts)])
+    yield from map(slice, [0, *starts], [*starts, len(texts)])
+    # A worker outlives its task, and would otherwise hold on to all that the chunks have freed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
