@@ -8,6 +8,8 @@ A benchmark item is cut into *windows* of consecutive words, and a window is a s
 3. A candidate must fit into the document where its shingle places it (length bound), and must have
    so many shingles of the prefix at that one place that the rest could make up for it (position bound).
 4. The words of the stretch are compared with those of the window. Hashes decide nothing.
+
+The corpus's shingles meet a broadcast of bounded size first, so only those that may match are shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.llm.sieve import sift
 from tabwright.operators.lookup import Lookup
 from tabwright.sources.storage import materialize
 
@@ -135,12 +138,13 @@ class BenchmarkJoin:
         shingle = F.coalesce(*[F.when(F.col("width") == width, _shingle(width)) for width in self._widths])
         tokens = places.select("window", "length", "shingles", "needed", "place", shingle.alias("shingle"))
 
-        known = Lookup(tokens.groupBy("shingle").agg(F.count("*").alias("in_benchmark")), ["shingle"])
-        sightings = known.attach(self._document_shingles().select("shingle"), "inner").unionByName(known.table)
-        frequencies = sightings.groupBy("shingle", "in_benchmark").agg((F.count("*") - 1).alias("in_corpus"))
+        known = tokens.groupBy("shingle").agg(F.count("*").alias("in_benchmark"))
+        sightings = sift(self._document_shingles().select("shingle"), tokens, "shingle")
+        seen = sightings.groupBy("shingle").agg(F.count("*").alias("in_corpus"))
+        frequencies = Lookup(known.join(seen, "shingle", "left").na.fill({"in_corpus": 0}), ["shingle"])
 
         by_rarity = Window.partitionBy("window").orderBy("in_corpus", "in_benchmark", "shingle", "place")
-        ranked = tokens.join(frequencies, "shingle").withColumn("rank", F.row_number().over(by_rarity))
+        ranked = frequencies.attach(tokens).withColumn("rank", F.row_number().over(by_rarity))
         prefixes = ranked.where(F.col("rank") <= _prefix_length())
         entry = F.struct("window", "length", F.col("place").alias("offset"))
         return Lookup(prefixes.groupBy("shingle").agg(F.collect_list(entry).alias("entries")), ["shingle"])
@@ -152,7 +156,8 @@ class BenchmarkJoin:
             met = prefixes.attach(shingles, "inner")
         else:
             # A shuffle must not carry a whole text with each of its shingles, so the matches go back to it.
-            matches = prefixes.attach(shingles.drop("words"), "inner").groupBy("document")
+            likely = materialize(sift(shingles.drop("words"), prefixes.table, "shingle"))
+            matches = prefixes.attach(likely, "inner").groupBy("document")
             gathered = matches.agg(F.collect_set(F.struct("place", "entries")).alias("matches"))
             met = self._texts.join(materialize(gathered), "document").select("document", "words", F.inline("matches"))
         start = F.col("place") - F.col("offset")
