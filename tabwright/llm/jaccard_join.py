@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.components import connected_components, relabel
 from tabwright.llm.shingle_sets import BITMAP_COLUMNS, BLOCK_BYTES, shingle_sets
-from tabwright.llm.shuffles import salted_join, settle
+from tabwright.llm.shuffles import HotKeys, salted_join, settle
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -203,14 +203,14 @@ class JaccardJoin:
         return met.where(F.col("matches") >= SUBSET_SIZE).drop("matches")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose sets are similar enough. Many may have the same right set; Spark splits such a join."""
-
-        def side(name: str) -> DataFrame:
-            return self._sets.select("set_id", "size", "shared").toDF(f"{name}_id", f"{name}_size", name)
+        """The pairs whose sets are similar enough. Those of a set that is in very many go to several tasks."""
+        compared = pairs = settle(pairs)
+        for side, other in (("left", "right"), ("right", "left")):
+            sets = self._sets.select("set_id", "size", "shared").toDF(f"{side}_id", f"{side}_size", side)
+            compared = HotKeys(pairs, f"{side}_id").join(compared, sets, spread_by=f"{other}_id")
 
         overlap = F.size(F.array_intersect("left", "right")).cast("bigint")
         sizes = F.col("left_size") + F.col("right_size")
-        compared = pairs.join(side("left"), "left_id").join(side("right"), "right_id")
         similar = compared.where(self._suffices(overlap, sizes))
         return similar.select(*pairs.columns, overlap.alias("intersection"), (sizes - overlap).alias("union"))
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.session import session_settings
 from tabwright.sources.storage import materialize
 
+# A hot key is cut into pieces so small that a task gets this many on average, which evens out their hashing.
+PIECES_PER_TASK = 8
+SMALLEST_PIECE = 64
+
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # An Arrow batch is held several times over outside the heap, and by default may reach 64 MB.
@@ -36,3 +42,25 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+class HotKeys:
+    """The values of ``key`` that have more than an even piece of some rows.
+
+    There are fewer of them than pieces, which is what allows broadcasting them. Unlike ``salted_join``,
+    a join that knows them shuffles its table only once, so it suits a table with large rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece = max(math.ceil(rows.count() / pieces), SMALLEST_PIECE)
+        counted = rows.groupBy(key).agg(F.ceil(F.count("*") / piece).alias("_salts"))
+        self._key, self._hot = key, F.broadcast(counted.where(F.col("_salts") > 1))
+
+    def join(self, rows: DataFrame, table: DataFrame, spread_by: str) -> DataFrame:
+        """An inner join with a table of one row per key, in which ``spread_by`` cuts each hot key into pieces."""
+        salts = F.coalesce("_salts", F.lit(1))
+        left, right = (side.join(self._hot, self._key, "left") for side in (rows, table))
+        spread = left.select(*rows.columns, F.pmod(F.xxhash64(spread_by), salts).alias("_salt"))
+        copies = right.select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+        return spread.join(copies, [self._key, "_salt"]).drop("_salt")
