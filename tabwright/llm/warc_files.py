@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections import deque
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 from string import ascii_uppercase, digits
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.sources.storage import Files
+
 VERSION = "WARC/1.1"
 # A length beyond this is taken for damage, rather than waited for.
 LARGEST_RECORD_BYTES = 256 * 1024 * 1024
@@ -20,6 +24,7 @@ GAP = b"\r\n\r\n"
 _START = b"WARC/1."
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _BATCH_BYTES = 4 * 1024 * 1024
+_GZIP_LEVEL = 6
 
 
 def sha1_digest(content: Column) -> Column:
@@ -56,11 +61,41 @@ def block_bounds(record: bytes) -> tuple[int, int] | None:
 def write_warc(records: DataFrame, folder: str, *split_by: str, compression: str = "gzip") -> None:
     """Write the column ``record`` as WARC files, in a subfolder for each value of ``split_by``.
 
-    It fails if the folder exists. A null record leaves only a blank between its neighbours.
+    With ``gzip`` the files end in ``.warc.gz`` and each record is compressed on its own, as the standard
+    recommends, so that it can be read from its offset alone. With ``none`` they end in ``.warc``.
+    Null records are left out. The folder must not exist, and appears only once all its files are finished.
     """
+    if compression == "gzip":
+        content, ending, extension = F.arrow_udf(_gzip_members, "binary")("record"), "\0", ".warc.gz"
+    elif compression == "none":
+        content, ending, extension = F.col("record"), GAP.decode(), ".warc"
+    else:
+        raise ValueError(f"The compression must be 'gzip' or 'none', not {compression!r}.")
+    files, folder = Files(records.sparkSession), folder.rstrip("/")
+    files.require_absent(folder)
+    parent, slash, _ = folder.rpartition("/")
+    draft = f"{parent}{slash}_draft-{uuid4().hex}"
+
     # The text sink writes a string's bytes as they are, valid UTF-8 or not.
-    content = records.select(*split_by, F.col("record").cast("string"))
-    content.write.partitionBy(list(split_by)).text(folder, compression=compression, lineSep=GAP.decode())
+    rows = records.where(F.col("record").isNotNull()).select(*split_by, content.cast("string"))
+    rows.write.partitionBy(list(split_by)).text(draft, compression="none", lineSep=ending)
+    parts = [draft]
+    for prefix in [*(f"{name}=" for name in split_by), "part-"]:
+        parts = [f"{path}/{name}" for path in parts for name in files.names_in(path) if name.startswith(prefix)]
+    for part in parts:
+        files.publish(part, part.removesuffix(".txt") + extension)
+    files.publish(draft, folder)
+
+
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member, less the closing zero that the sink puts after every row."""
+
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record + GAP, _GZIP_LEVEL, mtime=0)
+        # The last byte is the highest of the length. From 16 MB on it is no zero, so an empty member follows.
+        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+
+    return pa.array(map(member, records.to_pylist()), pa.binary())
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -120,6 +120,29 @@ def test_any_bytes_survive_a_round_trip_through_files(spark, folder, compression
     assert sorted(row["record"] for row in records(read_warc(spark, str(folder / "out")))) == sorted(given)
 
 
+def test_each_compressed_record_can_be_read_from_its_own_offset(spark, folder):
+    given = [record(name, block) for name, block in enumerate([b"short", bytes(17 * 2**20), b"", bytes(range(256))])]
+    write_warc(table(spark, given).coalesce(1), f"{folder}/out/")
+    (file,) = (folder / "out").glob("*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        stream = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(stream.decompress(rest))
+        assert stream.eof
+        rest = stream.unused_data
+    assert [digest(member) for member in members if member] == [digest(one + b"\r\n\r\n") for one in given]
+    assert [digest(row["record"]) for row in records(read_warc(spark, str(file)))] == list(map(digest, given))
+
+
+def test_an_existing_folder_and_an_unknown_compression_are_refused(spark, folder):
+    write_warc(table(spark, []), str(folder / "out"))
+    assert records(read_warc(spark, str(folder / "out"))) == []
+    with pytest.raises(FileExistsError):
+        write_warc(table(spark, []), str(folder / "out"))
+    with pytest.raises(ValueError, match="bzip2"):
+        write_warc(table(spark, []), str(folder / "other"), compression="bzip2")
+
+
 def test_a_split_file_is_read_on_after_damage(spark, folder):
     given = [record(name, sentence(name, 50).encode()) for name in range(200)]
     given[20], given[-1] = given[20].replace(b"Content-Length: ", b"Content-Length: 9"), given[-1][:-30]
