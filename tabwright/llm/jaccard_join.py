@@ -92,6 +92,21 @@ class JaccardJoin:
         ends = [F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id")]
         return links.select(*ends, "intersection", "union")
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: ``doc_id``, and the number of other documents that it links with as ``n_links``.
+
+        Copies are counted without being paired. An id with several different texts pools their sets' counts.
+        """
+        members = self.members().distinct()
+        copies = settle(members.groupBy("set_id").agg(F.count("*").alias("copies")))
+        links = settle(self.links().select("left_id", "right_id").toDF("set_id", "other_id"))
+        both_ways = links.union(links.select("other_id", "set_id"))
+        partners = salted_join(both_ways, copies.toDF("other_id", "copies"), "other_id", spread_by="set_id")
+        reached = partners.select(*copies.columns).union(copies).groupBy("set_id").agg(F.sum("copies").alias("reached"))
+        by_document = salted_join(members, reached, "set_id", spread_by="doc_id").groupBy("doc_id")
+        counts = by_document.agg(F.sum(F.col("reached") - 1).alias("n_links"))
+        return self._documents.select("doc_id").join(counts, "doc_id", "left").na.fill({"n_links": 0})
+
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles``, and the smallest id that links lead to as ``component_id``.
 

@@ -71,6 +71,15 @@ def test_links_and_components_are_exact_at_any_boundary(spark, monkeypatch, widt
     assert sorted(tuples(join.components())) == [(number, len(sets[number]), reached[number]) for number in sets]
 
 
+def test_link_counts_include_copies_and_the_copies_of_partners(spark):
+    texts = families()
+    links = all_links({number: shingles(text, 5) for number, text in enumerate(texts)}, 0.8)
+    ends = [end for link in links for end in link[:2]]
+    ids = [*range(len(texts)), ends[0], None]
+    docs = documents(spark, [*texts, texts[ends[0]], texts[ends[0]]], ids)
+    assert_same_rows(tuples(JaccardJoin(docs).link_counts()), [(doc_id, ends.count(doc_id)) for doc_id in ids])
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = prose(0, 23)
     join = JaccardJoin(documents(spark, [" ".join(words[:size]) for size in (23, 20, 19)]), 4, 0.85)
