@@ -2,12 +2,14 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
-``<tables>`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``.
+``<tables>`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. With
+``--work-folder``, a run that was cut short goes on after its last finished stage.
 """
 
 from __future__ import annotations
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,13 +57,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to the shared folder, and read by the next stage."""
-    folder = new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet, and read by the next stage.
+
+    Args:
+        work_folder: Where the results go; by default a new folder within the shared one. Stages that
+            an earlier run finished there are not run again, so the tables must not have changed since.
+            A folder that was used for tables at another path is refused.
+    """
+    folder, files = work_folder or new_work_folder(spark, "corpus"), Files(spark)
     docs = corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        receipt = f"{folder}/{name}.json"
+        if not files.exists(receipt):
+            # What a failed attempt has left is neither read nor overwritten.
+            attempts = (f"{name}-{number}" if number else name for number in count())
+            result = next(attempt for attempt in attempts if not files.exists(f"{folder}/{attempt}"))
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{result}")
+            files.write_json(receipt, {"tables": sf_dir, "result": result})
+        finished = files.read_json(receipt)
+        if finished["tables"] != sf_dir:
+            raise ValueError(f"{folder} holds a run over {finished['tables']}, not over {sf_dir}.")
+        docs = spark.read.parquet(f"{folder}/{finished['result']}")
     return docs
 
 
@@ -70,10 +87,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with the input tables")
     parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--work-folder", help="shared folder for the stages' results; name it again to resume")
     arguments = parser.parse_args()
     spark = build_session()
     Files(spark).require_absent(arguments.output)
-    write_shards(run(spark, arguments.tables), arguments.output)
+    write_shards(run(spark, arguments.tables, arguments.work_folder), arguments.output)
 
 
 if __name__ == "__main__":

@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tabwright.llm.__main__ import QUERIES, main
@@ -54,6 +55,28 @@ def test_empty_tables_pass_through(spark, run):
     assert all(rows.empty for rows in run(documents(spark, []), [], []))
 
 
+def test_a_run_that_failed_goes_on_after_its_last_finished_stage(spark, small, typical, folder, monkeypatch):
+    calls, work = [], str(folder / "work")
+
+    def even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fails_once(spark, docs, sf_dir):
+        calls.append("fails_once")
+        return docs.where("assert_true(doc_id < 0, 'cut short') IS NULL") if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("fails_once", fails_once)])
+    with pytest.raises(PySparkException, match="cut short"):
+        corpus_pipeline.run(spark, small, work)
+    expected = sorted(pd.read_parquet(f"{small}/documents.parquet").query("doc_id % 2 == 0").doc_id)
+    for _ in range(2):
+        assert sorted(pandas_of(corpus_pipeline.run(spark, small, work)).doc_id) == expected
+    assert calls == ["even", "fails_once", "fails_once"]
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, typical, work)
+
+
 def test_a_query_is_run_from_the_command_line(spark, small, folder):
     assert len(QUERIES) == 9
     main(["quality_rule_ledger", small, str(folder / "out")])
