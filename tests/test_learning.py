@@ -145,6 +145,12 @@ def test_boosting_gives_the_model_of_mllib_at_every_size(training, size):
     assert predictions(fitted, training) == predictions(boosted.fit(training.rows), training)
 
 
+@pytest.mark.parametrize("size, given, trees", [(600, {}, 3), (10**8, {}, 25), (10**8, {"checkpointInterval": 7}, 7)])
+def test_boosting_checkpoints_many_rows_less_often_unless_told_otherwise(training, size, given, trees):
+    fitted = fit_model(GBTRegressor(labelCol="y", maxIter=1, maxDepth=1, **given), replace(training, size=size))
+    assert fitted.getCheckpointInterval() == trees
+
+
 def test_a_deep_forest_is_the_same_at_every_size(training):
     forest = RandomForestRegressor(labelCol="y", numTrees=4, maxDepth=10, seed=1)
     small, large = (fit_model(forest, replace(training, size=size)) for size in (600, 10**10))
