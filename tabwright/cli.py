@@ -148,7 +148,7 @@ def _follow(job: StreamJob, landing: str, table: str, every: str | None) -> None
 
 def stream_files(spark: SparkSession, feed: str, landing: str, job_folder: str, *, every: str | None = None) -> None:
     """Load raw CSV files as they land."""
-    FileIngest(spark, job_folder, FEEDS[feed]).start(follow_files(spark, landing), every).awaitTermination()
+    FileIngest(spark, job_folder, FEEDS[feed]).run(lambda: follow_files(spark, landing), every)
 
 
 def stream_counts(spark: SparkSession, landing: str, job_folder: str, *, every: str | None = None) -> None:

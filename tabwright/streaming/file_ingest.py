@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from tabwright.sources.screened_table import ACCEPTED, QUARANTINED
 from tabwright.sources.storage import read_parquet
 from tabwright.streaming.job import BatchwiseJob
 
+LISTING_TASKS_PER_CORE = 2
+# Opening a text file costs about as much as parsing this many bytes of it.
+OPEN_COST_BYTES = 64 * 1024
+
 
 def follow_files(
     spark: SparkSession, landing: str, files_per_batch: int | None = None, line_end: str | None = None
@@ -38,6 +44,18 @@ class FileIngest(BatchwiseJob):
         self.table = self._loader.table
         self._seen_files = f"{folder}/seen_files"
 
+    def source_settings(self) -> Mapping[str, str]:
+        """Tasks follow the cores and the bytes, however many files there are.
+
+        By default Spark lists each path in a task of its own and reads few small files per task,
+        and every task sends back a report far larger than a file's name.
+        """
+        listing_tasks = LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+            "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+        }
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_load(batch_id):
             return
