@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.plans.demand.features import DAY_FLAGS, HOUR_FLAGS, season_lookup, with_hour_features, with_log_targets
-from tabwright.plans.demand.records import COMPONENTS, STATION_HOUR, current_reports
+from tabwright.plans.demand.records import ARRIVAL_ORDER, COMPONENTS, STATION_HOUR, current_reports
 from tabwright.sources.storage import new_work_folder
 from tabwright.sources.tables import read_table
 from tabwright.sources.versioned_table import VersionedTable
@@ -14,6 +16,10 @@ from tabwright.sources.versioned_table import VersionedTable
 ON_TIME = "INTERVAL 2 HOURS"
 
 
+def _with_features(reports: DataFrame) -> DataFrame:
+    return with_log_targets(with_hour_features(reports))
+
+
 class FeatureStore:
     """The features of the current report of every station hour, kept in a folder.
 
@@ -23,16 +29,26 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day") -> None:
-        self.table = VersionedTable(spark, f"{folder}/station_hours", "datetime", period, current_reports)
+        self.table = VersionedTable(
+            spark, f"{folder}/station_hours", "datetime", period, current_reports, _with_features
+        )
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in rental reports. Merging them again, after a stop or by mistake, gives the same table."""
-        self.table.upsert(with_log_targets(with_hour_features(delivery)))
+        self.table.upsert(delivery)
+
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """All station hours with their features, log targets and current ``count_season``.
+
+        Naming some ``columns`` here is cheaper than selecting them afterwards, as the others are never shuffled.
+        """
+        seasons = season_lookup(self._current(["count"]))
+        if columns is None:
+            return seasons.attach(self.table.read())
+        return seasons.attach(self._current([name for name in columns if name != "count_season"])).select(*columns)
 
-    def read(self) -> DataFrame:
-        """All station hours with their features, log targets and current ``count_season``."""
-        hours = self.table.read()
-        return season_lookup(hours).attach(hours)
+    def _current(self, columns: Sequence[str]) -> DataFrame:
+        return self.table.read(columns=list(dict.fromkeys([*STATION_HOUR, *ARRIVAL_ORDER, "season", *columns])))
 
 
 def feature_table_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,4 +59,4 @@ def feature_table_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     store.merge(reports.where(on_time))
     store.merge(reports.where(~on_time))
     targets = [f"{name}_log" for name in COMPONENTS]
-    return store.read().select(*STATION_HOUR, "record_id", "season", *DAY_FLAGS, *HOUR_FLAGS, *targets, "count_season")
+    return store.read([*STATION_HOUR, "record_id", "season", *DAY_FLAGS, *HOUR_FLAGS, *targets, "count_season"])
