@@ -92,6 +92,29 @@ def test_a_setting_spreads_the_training_over_more_tasks(spark, points):
     assert max(sizes) < (150,)
 
 
+def test_regrouping_keeps_every_row_in_its_fold_and_can_be_repeated(spark, points, monkeypatch):
+    monkeypatch.setattr(training_set, "ROWS_WORTH_A_TASK", 20)
+    doubled = points.union(points)
+    wide, other = (laid_out(stored, folds=3) for stored in (doubled, doubled.repartition(5, "b")))
+    first, second = (rows.regrouped(["a", "label"], [F.col("label")], 8).rows for rows in (wide, other))
+    assert (wide.rows.rdd.getNumPartitions(), first.rdd.getNumPartitions()) == (5, 2)
+    assert sorted(tuples(first)) == sorted(tuples(wide.rows.select("a", "label", "fold")))
+    assert tuples(first) == tuples(second)
+    order = tuples(first.select(F.spark_partition_id(), "label"))
+    assert order == sorted(order)
+
+
+def test_regrouping_spreads_a_flood_and_keeps_to_the_largest_partition(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "ROWS_WORTH_A_TASK", 20)
+    flood = laid_out(spark.range(2_000).select(F.lit(1).alias("a"), F.lit(0).alias("b")))
+    with session_settings(spark, {PARTITION_SETTING: "500"}):
+        rows = flood.regrouped(["a"], [F.col("a")], 100).rows
+        assert flood.regrouped(["a"], [F.col("a")], 1) is flood
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert (len(sizes), sum(sizes)) == (4, 2_000)
+    assert max(sizes) < 600
+
+
 def test_partitions_stay_bounded_as_the_data_grows():
     assert all(size / partitions_for(size) <= LARGEST_PARTITION_ROWS for size in (1, 10**6, 10**9, 10**12))
 
