@@ -56,3 +56,11 @@ def test_the_depth_search_fits_the_same_folds_in_fewer_tasks(spark, tables, fits
     folds = [labels_in(laid_out.without_fold(fold)) for fold in range(model.TUNING_FOLDS)]
     assert laid_out.rows.rdd.getNumPartitions() == 5
     assert sorted(fits["forest"]) == sorted(fits["boosted"]) == sorted((2, labels) for labels in folds * 4)
+
+
+def test_tuning_searches_in_few_tasks_and_refits_boosting_in_many(spark, tables, fits):
+    tuned = model.DemandModel.fit(read_table(spark, tables, "rental_train"), SETTINGS, GRIDS)
+    assert [tasks for tasks, _ in fits["boosted"]] == [2] * 12 + [5] * 2
+    assert [tasks for tasks, _ in fits["forest"][:12]] == [2] * 12
+    assert [len(labels) for family in SETTINGS for _, labels in fits[family][12:]] == [REPORTS] * 4
+    assert tuned.chosen == {member.output: {"maxDepth": fit.getMaxDepth()} for member, fit in tuned.members.items()}
