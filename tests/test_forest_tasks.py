@@ -64,3 +64,12 @@ def test_tuning_searches_in_few_tasks_and_refits_boosting_in_many(spark, tables,
     assert [tasks for tasks, _ in fits["forest"][:12]] == [2] * 12
     assert [len(labels) for family in SETTINGS for _, labels in fits[family][12:]] == [REPORTS] * 4
     assert tuned.chosen == {member.output: {"maxDepth": fit.getMaxDepth()} for member, fit in tuned.members.items()}
+
+
+def test_the_quarters_of_a_backtest_share_the_tasks(spark, tables, fits):
+    report = evaluation.demand_rolling_backtest(spark, tables, SETTINGS)
+    sizes = [size for (size,) in tuples(report.select("train_rows"))]
+    assert sizes == [701, 876, 1051, 1227]
+    for family in SETTINGS:
+        assert sorted(len(labels) for _, labels in fits[family]) == sorted(sizes * 2)
+        assert max(tasks for tasks, _ in fits[family]) <= 4
