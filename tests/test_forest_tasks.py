@@ -73,3 +73,10 @@ def test_the_quarters_of_a_backtest_share_the_tasks(spark, tables, fits):
     for family in SETTINGS:
         assert sorted(len(labels) for _, labels in fits[family]) == sorted(sizes * 2)
         assert max(tasks for tasks, _ in fits[family]) <= 4
+
+
+def test_the_blend_grows_its_forests_on_the_same_rows_in_fewer_tasks(spark, tables, fits):
+    model.DemandModel.fit(read_table(spark, tables, "rental_train"), SETTINGS)
+    _, labels = fits["boosted"][0]
+    assert len(set(labels)) == REPORTS
+    assert fits == {"boosted": [(9, labels)] * 2, "forest": [(3, labels)] * 2}
