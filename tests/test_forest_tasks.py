@@ -80,3 +80,11 @@ def test_the_blend_grows_its_forests_on_the_same_rows_in_fewer_tasks(spark, tabl
     _, labels = fits["boosted"][0]
     assert len(set(labels)) == REPORTS
     assert fits == {"boosted": [(9, labels)] * 2, "forest": [(3, labels)] * 2}
+
+
+def test_elimination_grows_all_twelve_forests_in_fewer_tasks(spark, tables, fits):
+    evaluation.demand_feature_elimination(spark, tables, SETTINGS)
+    early, _ = evaluation.split_by_day(read_table(spark, tables, "rental_train"))
+    laid_out, _ = model.training_set(early, ["forest"])
+    assert laid_out.rows.rdd.getNumPartitions() == 7
+    assert fits == {"forest": [(4, labels_in(laid_out))] * 12}
